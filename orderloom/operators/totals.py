@@ -47,9 +47,12 @@ def order_totals(headers: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def out_of_int_range(amount: Column | str = "amount") -> Column:
-    """True when an exact amount lies outside the ``int`` range (before truncation)."""
+    """True when an exact amount, truncated toward zero, does not fit in ``int``.
+
+    2147483647.50 fits (it stores as 2147483647); 2147483648.00 does not.
+    """
     a = F.col(amount) if isinstance(amount, str) else amount
-    return (a > F.lit(INT_MAX)) | (a < F.lit(INT_MIN))
+    return (a >= F.lit(INT_MAX + 1)) | (a <= F.lit(INT_MIN - 1))
 
 
 def total_problem(missing: str = "error") -> Column:
