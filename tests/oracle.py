@@ -32,7 +32,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
-        return ("float", round(v, 6))
+        return ("float", float(f"{v:.9g}") if abs(v) > 1e-6 else 0.0)
     if isinstance(v, datetime.datetime):
         return ("ts", v.replace(tzinfo=None).isoformat())
     if isinstance(v, datetime.date):
