@@ -30,9 +30,15 @@ TARGET_SCHEMA = "id bigint, date timestamp_ntz, value string, bucket int"
 TARGET_NAME = "ods_confirmed_delivery_json_live"
 BUCKETS = 64
 
-HEADER_TYPE = StructType.fromDDL(INVOICE_SCHEMA)
-# A line inside a document: every line column but the invoice id, sorted on invoice_line_id (first).
-LINE_TYPE = StructType([f for f in StructType.fromDDL(LINE_SCHEMA).fields if f.name != "invoice_id"])
+
+
+def header_type() -> StructType:
+    return StructType.fromDDL(INVOICE_SCHEMA)
+
+
+def line_type() -> StructType:
+    """A line inside a document: every line column but the invoice id; sorts on invoice_line_id (first)."""
+    return StructType([f for f in StructType.fromDDL(LINE_SCHEMA).fields if f.name != "invoice_id"])
 
 
 def _jsonable(value, field):
@@ -40,11 +46,12 @@ def _jsonable(value, field):
 
 
 def invoice_state(invoices: DataFrame, lines: DataFrame) -> DataFrame:
-    header = F.struct(*[F.col(f.name) for f in HEADER_TYPE.fields])
-    line = F.struct(*[F.col(f.name) for f in LINE_TYPE.fields])
+    header_t, line_t = header_type(), line_type()
+    header = F.struct(*[F.col(f.name) for f in header_t.fields])
+    line = F.struct(*[F.col(f.name) for f in line_t.fields])
     h = invoices.select("invoice_id", header.alias("header"), F.col("last_edited_when").alias("header_time"),
-                        F.lit(None).cast(LINE_TYPE).alias("line"))
-    l = lines.select("invoice_id", F.lit(None).cast(HEADER_TYPE).alias("header"),
+                        F.lit(None).cast(line_t).alias("line"))
+    l = lines.select("invoice_id", F.lit(None).cast(header_t).alias("header"),
                      F.lit(None).cast("timestamp_ntz").alias("header_time"), line.alias("line"))
     return h.unionByName(l).groupBy("invoice_id").agg(
         F.max_by("header", "header_time").alias("header"),
@@ -53,9 +60,10 @@ def invoice_state(invoices: DataFrame, lines: DataFrame) -> DataFrame:
 
 def render(state: DataFrame) -> DataFrame:
     """``(id, date, value)`` from an invoice's header struct and collected lines."""
+    header_t, line_t = header_type(), line_type()
     kids = F.array_sort(F.array_distinct(F.transform("lines", lambda x: F.struct(
-        *[_jsonable(x[f.name], f).alias(f.name) for f in LINE_TYPE.fields]))))
-    head = [_jsonable(F.col("header")[f.name], f).alias(f.name) for f in HEADER_TYPE.fields]
+        *[_jsonable(x[f.name], f).alias(f.name) for f in line_t.fields]))))
+    head = [_jsonable(F.col("header")[f.name], f).alias(f.name) for f in header_t.fields]
     obj = F.struct(*head, kids.alias("lines"))
     return state.select(F.col("invoice_id").alias("id"),
                         F.col("header.invoice_date").cast("timestamp_ntz").alias("date"),
