@@ -169,7 +169,7 @@ def load_days(spark: SparkSession, source_dir: str, target: Target, days=None,
         good_days = spark.createDataFrame([(d,) for d in good], "order_day date")
         publish = staged.join(F.broadcast(good_days), "order_day", "left_semi")
         target.publish_partitions(publish.drop("problem"), good,
-                                  mode="append" if on_existing == "append" else "overwrite")
+                                  mode="append" if on_existing == "append" else "overwrite", order_by="order_id")
     statuses += checks
     statuses.sort(key=lambda s: s.order_day)
     for s in statuses:

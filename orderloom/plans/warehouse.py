@@ -128,19 +128,24 @@ class Target:
         self.conform(df).write.mode("append").parquet(self.location())
         self.spark.sql(f"REFRESH TABLE {self.qualified}")
 
-    def publish_partitions(self, df: DataFrame, values, mode: str = "overwrite") -> None:
+    def publish_partitions(self, df: DataFrame, values, mode: str = "overwrite", order_by=None) -> None:
         """Publish the partitions ``values`` (exactly those present in ``df``).
 
         ``overwrite`` replaces exactly those partitions (dynamic overwrite);
         ``append`` adds files to them.  Either way each partition's new files
-        become visible at job commit.  The rows are rebalanced on the
-        partition column so a day gets few files, while adaptive execution
-        still splits a day that holds a large share of the rows.  Only the
-        published values are then registered in the catalog, so no listing of
-        the whole table is needed.
+        become visible at job commit.  Rows are range-partitioned on the
+        partition column (then ``order_by``) so that each task writes a
+        contiguous run of partitions and a partition gets one file, while a
+        partition holding a large share of the rows is still split across
+        tasks by the second key.  Only the published values are then
+        registered in the catalog, so no listing of the whole table is needed.
         """
         self.ensure()
-        rows = self.conform(df).hint("rebalance", self.partition_by)
+        values = list(values)
+        rows = self.conform(df)
+        keys = [self.partition_by] + ([order_by] if order_by else [])
+        parallelism = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        rows = rows.repartitionByRange(max(1, min(parallelism, len(values) * 4)), *keys)
         writer = rows.write.partitionBy(self.partition_by)
         if mode == "overwrite":
             writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -149,7 +154,6 @@ class Target:
         else:
             raise ValueError(mode)
         writer.parquet(self.location())
-        values = list(values)
         for start in range(0, len(values), 500):
             specs = " ".join(f"PARTITION ({_quote(self.partition_by)} = '{v}')" for v in values[start:start + 500])
             self.spark.sql(f"ALTER TABLE {self.qualified} ADD IF NOT EXISTS {specs}")
