@@ -28,13 +28,13 @@ def get(value: Column, path: str) -> Column:
 
 def json_type(value: Column) -> Column:
     """``string``, ``number``, ``boolean``, ``null``, ``object`` or ``array``; null for SQL NULL."""
-    head = F.upper(F.regexp_extract(F.schema_of_variant(value), r"^([A-Z]+)", 1))
+    head = F.substring(F.schema_of_variant(value), 1, 3)
     return (F.when(value.isNull(), F.lit(None))
-            .when(head == "OBJECT", "object")
-            .when(head == "ARRAY", "array")
-            .when(head == "VOID", "null")
-            .when(head == "BOOLEAN", "boolean")
-            .when(head == "STRING", "string")
+            .when(head == "STR", "string")
+            .when(head == "OBJ", "object")
+            .when(head == "ARR", "array")
+            .when(head == "VOI", "null")
+            .when(head == "BOO", "boolean")
             .otherwise("number"))
 
 

@@ -34,14 +34,17 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably in the shared checkpoint folder.
+    """Materialise ``df`` as a Parquet table in the shared folder and read it back.
 
     Used where a result is read more than once (validate, then publish) so the
-    expensive scan runs once and a lost executor does not force recomputation
-    from the raw extracts.
+    expensive part runs once and a lost executor does not force recomputation
+    from the raw extracts.  Unlike ``DataFrame.checkpoint``, which evaluates
+    the plan once to count and again to save, the write evaluates it once.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/orderloom-staging/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def run_id() -> str:
