@@ -24,7 +24,7 @@ from orderloom.session import cut_lineage
 from orderloom.sources.extracts import (ORDER_HEADER_COLUMNS, ORDER_LINE_COLUMNS, order_headers, order_lines,
                                         read_table)
 
-# The day the delivery load was written for, and the customer whose delivery days it backfills.
+# Default day of the delivery load, and the customer whose delivery days are backfilled.
 DELIVERY_LOAD_DAY = "2013-01-01"
 DELIVERY_CUSTOMER = 1
 

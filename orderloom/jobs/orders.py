@@ -21,9 +21,9 @@ from orderloom.sources.extracts import (ORDER_HEADER_COLUMNS, ORDER_LINE_COLUMNS
 
 log = logging.getLogger(__name__)
 
-# The days the daily load was first run for.
-REFERENCE_DAYS = ("2016-01-01", "2016-02-02", "2016-02-03", "2016-02-04", "2016-02-05")
-# The calls of the append-only load as first written: a repeated day appends again.
+# Days loaded by default: New Year's Day 2016 and 2016-02-02 to 2016-02-05.
+BUSINESS_DAYS = ("2016-01-01", "2016-02-02", "2016-02-03", "2016-02-04", "2016-02-05")
+# Calls of the append-only load: the repeated day appends its totals again.
 APPEND_CALLS = ("2016-01-01", "2016-02-02", "2016-02-02", "2016-02-05")
 
 
@@ -37,14 +37,14 @@ def _daily(spark, source_dir, day, missing, warehouse):
     return target.read().select(*loads.ORDER_TOTALS_COLUMNS)
 
 
-def daily_order_load(spark: SparkSession, source_dir: str, day: str = REFERENCE_DAYS[0],
+def daily_order_load(spark: SparkSession, source_dir: str, day: str = BUSINESS_DAYS[0],
                      warehouse: Warehouse | None = None) -> DataFrame:
     """Strict one-day load: any order without a priced line or with a total
     outside ``int`` fails the whole day, which is then reported and not written."""
     return _daily(spark, source_dir, day, "error", warehouse)
 
 
-def daily_order_load_lenient(spark: SparkSession, source_dir: str, day: str = REFERENCE_DAYS[0],
+def daily_order_load_lenient(spark: SparkSession, source_dir: str, day: str = BUSINESS_DAYS[0],
                              warehouse: Warehouse | None = None) -> DataFrame:
     """One-day load storing orders without a priced line with total 0."""
     return _daily(spark, source_dir, day, "zero", warehouse)
@@ -67,7 +67,7 @@ def daily_order_load_append(spark: SparkSession, source_dir: str, calls=APPEND_C
     return target.read().select(*loads.ORDER_TOTALS_COLUMNS)
 
 
-def multi_date_order_load(spark: SparkSession, source_dir: str, days=REFERENCE_DAYS,
+def multi_date_order_load(spark: SparkSession, source_dir: str, days=BUSINESS_DAYS,
                           warehouse: Warehouse | None = None) -> DataFrame:
     """Strict loads of several days as independent units, with a status per day.
 

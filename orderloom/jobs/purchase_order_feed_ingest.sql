@@ -1,4 +1,4 @@
--- Typed purchase order headers by the original paths (object root only); empty when any value does not convert.
+-- Typed purchase order headers by the declared paths (object root only); empty when any value does not convert.
 WITH d AS (
   SELECT doc_id, min(received_at) AS received_at, arg_min(body, received_at) AS body
   FROM purchase_order_feed GROUP BY doc_id

@@ -194,7 +194,7 @@ def refresh_window(spark: SparkSession, source_dir: str, target: Target, day, da
     """Purge rows before ``day`` and load totals for ``day`` .. ``day + days``, as one unit.
 
     ``overlap='append'`` keeps target rows already in the window, so they
-    appear twice (the behaviour as first written); ``'replace'`` drops them so
+    appear twice; ``'replace'`` drops them so
     that refreshing twice equals refreshing once.  Rows after the window stay.
     A delete predicate that is unknown (null date) keeps the row.  On any
     failed check ``LoadError`` is raised and the target is unchanged.
