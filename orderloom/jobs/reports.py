@@ -26,10 +26,8 @@ PIVOT_JSON_ROOT = "Order Summary by year 2013-2017"
 PIVOT_XML_ROW = "Order Summary"
 
 
-def _year_lines(spark: SparkSession, source_dir: str, where=None) -> DataFrame:
+def _year_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     lines = headered_lines(spark, source_dir, ["stock_item_id", "quantity"], ["order_date"])
-    if where is not None:
-        lines = lines.where(where)
     return lines.withColumn("order_year", F.year("order_date"))
 
 
@@ -60,8 +58,8 @@ def _pivot_long(spark: SparkSession, source_dir: str, first_year: int, last_year
     # A date range rather than year() bounds, so the filter reaches the Parquet scan.
     where = (F.col("order_date") >= F.make_date(F.lit(first_year), F.lit(1), F.lit(1))) & \
             (F.col("order_date") < F.make_date(F.lit(last_year + 1), F.lit(1), F.lit(1)))
-    lines = headered_lines(spark, source_dir, ["stock_item_id", "quantity"], ["order_date"])
-    lines = lines.where(where).withColumn("Years", F.year("order_date"))
+    lines = headered_lines(spark, source_dir, ["stock_item_id", "quantity"], ["order_date"], header_where=where)
+    lines = lines.withColumn("Years", F.year("order_date"))
     sums = item_period_sums(lines, ["Years"])
     return link_to_groups(sums, bridge(spark, source_dir), stock_groups(spark, source_dir),
                           ["Years"], keep_unknown=True)

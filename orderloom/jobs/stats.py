@@ -69,8 +69,8 @@ def group_quantity_trend(spark: SparkSession, source_dir: str, first_year: int =
     years = list(range(first_year, last_year + 1))
     where = (F.col("order_date") >= F.make_date(F.lit(first_year), F.lit(1), F.lit(1))) & \
             (F.col("order_date") < F.make_date(F.lit(last_year + 1), F.lit(1), F.lit(1)))
-    lines = headered_lines(spark, source_dir, ["stock_item_id", "quantity"], ["order_date"]) \
-        .where(where).withColumn("order_year", F.year("order_date"))
+    lines = headered_lines(spark, source_dir, ["stock_item_id", "quantity"], ["order_date"], header_where=where) \
+        .withColumn("order_year", F.year("order_date"))
     sums = item_period_sums(lines, ["order_year"])
     linked = sums.join(bridge_pairs(bridge(spark, source_dir)), "stock_item_id", "inner")
     per_group = linked.groupBy("stock_group_id").agg(*[

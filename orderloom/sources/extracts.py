@@ -64,14 +64,17 @@ def order_lines(spark: SparkSession, source_dir: str, *columns: str, orders: Dat
     return raw.select(*cols).dropDuplicates(["order_line_id"])
 
 
-def headered_lines(spark: SparkSession, source_dir: str, line_columns, header_columns) -> DataFrame:
+def headered_lines(spark: SparkSession, source_dir: str, line_columns, header_columns,
+                   header_where=None) -> DataFrame:
     """Distinct lines whose order has a header, with header columns attached.
 
-    The join on ``order_id`` is a shuffle join at scale; adaptive execution
-    splits a partition if one order holds a disproportionate share of lines.
+    ``header_where`` filters the header scan (pushed into Parquet) before the
+    headers are de-duplicated.  The join on ``order_id`` is a shuffle join at
+    scale; adaptive execution splits a partition if one order holds a
+    disproportionate share of lines.
     """
     lines = order_lines(spark, source_dir, "order_id", *line_columns)
-    headers = order_headers(spark, source_dir, *header_columns)
+    headers = order_headers(spark, source_dir, *header_columns, where=header_where)
     return lines.join(headers, "order_id", "inner")
 
 
