@@ -17,12 +17,15 @@ def xml_name(name: str) -> str:
     """Encode a column name as an XML element name.
 
     Each character not allowed in an XML name is written as ``_xHHHH_`` with
-    four upper-case hex digits, so ``Order Summary`` becomes
-    ``Order_x0020_Summary``; hyphens and letters stay.
+    four upper-case hex digits (eight beyond the basic plane), so
+    ``Order Summary`` becomes ``Order_x0020_Summary``; hyphens and letters stay.
     """
     out = []
     for i, ch in enumerate(name):
-        out.append(ch if _is_name_char(ch, i == 0) else f"_x{ord(ch):04X}_")
+        if _is_name_char(ch, i == 0):
+            out.append(ch)
+        else:
+            out.append(f"_x{ord(ch):04X}_" if ord(ch) <= 0xFFFF else f"_x{ord(ch):08X}_")
     return "".join(out)
 
 
