@@ -10,7 +10,7 @@ from orderloom.sql import reference_sql
 from tests.oracle import assert_same_rows
 
 SQL_JOBS = ["yearly_group_pivot", "group_quantity_by_year", "group_quantity_by_month",
-            "top_items_by_year", "ungrouped_item_sales"]
+            "top_items_by_year", "ungrouped_item_sales", "pivot_json_export", "pivot_xml_export"]
 
 
 @pytest.mark.parametrize("job", SQL_JOBS)
