@@ -48,12 +48,6 @@ def scalar_text(value: Column) -> Column:
             .when(kind.isin("number", "boolean"), F.to_json(value)))
 
 
-def raw_text(value: Column) -> Column:
-    """A value as an audit trail shows it: strings without quotes, anything else as compact JSON."""
-    kind = json_type(value)
-    return F.when(kind == "string", F.try_variant_get(value, "$", "string")).otherwise(F.to_json(value))
-
-
 def object_entries(value: Column) -> Column:
     """``map<string, variant>`` of a JSON object's top-level keys; null when not an object."""
     return F.try_variant_get(value, "$", "map<string,variant>")

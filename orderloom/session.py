@@ -1,9 +1,10 @@
 """Session-level helpers: shared scratch folders and lineage cuts.
 
-Jobs that write targets or cut lineage need a folder every executor can reach.
-On a cluster that is the folder named by ``spark.checkpoint.dir``; it is read
-from the session and never replaced.  Only when it is unset (a bare local
-session) is a folder below the SQL warehouse used instead.
+Jobs that write targets or stage intermediate results need a folder every
+executor can reach.  On a cluster that is the folder named by
+``spark.checkpoint.dir``; it is read from the session and never replaced.
+Only when it is unset (a bare local session) is a folder below the SQL
+warehouse used instead.
 """
 
 from __future__ import annotations
@@ -21,13 +22,6 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` usable, keeping any folder already configured."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(shared_root(spark) + "/checkpoints")
-
-
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, never reused folder under the shared root for one run of a job."""
     return f"{shared_root(spark)}/orderloom-runs/{purpose}-{uuid.uuid4().hex[:12]}"
