@@ -10,6 +10,7 @@ their leading sort key, because ``collect_list`` keeps no order of its own.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from orderloom.functions.xml import xml_child, xml_element
 
@@ -83,3 +84,13 @@ def nested_documents(parents: DataFrame, children: DataFrame, key: str, child_or
 def decimal_text(value: Column, scale: int = 2) -> Column:
     """Exact decimal text with ``scale`` places, a leading minus, no exponent."""
     return value.cast(f"decimal(38,{scale})").cast("string")
+
+
+def shred_root_array(documents: Column, schema: str) -> Column:
+    """Typed rows from documents whose root is a JSON array of objects.
+
+    Use with ``select(F.inline(...))``: one row per element, fields by name
+    and type from ``schema`` (``"id bigint, date string, ..."``); a document
+    that is not such an array gives no rows.
+    """
+    return F.coalesce(F.from_json(documents, ArrayType(StructType.fromDDL(schema))), F.array())

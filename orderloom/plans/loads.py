@@ -31,7 +31,8 @@ log = logging.getLogger(__name__)
 
 ORDER_TOTALS_COLUMNS = ["order_id", "order_date", "order_total", "customer_id"]
 # The daily target, partitioned by day so a day is published and read as a unit.
-DAILY_SCHEMA = "order_id bigint, order_date timestamp_ntz, order_total int, customer_id bigint, order_day date"
+DAILY_SCHEMA = ("order_id bigint NOT NULL, order_date timestamp_ntz NOT NULL, order_total int NOT NULL, "
+                "customer_id bigint NOT NULL, order_day date")
 # The window target: one unpartitioned snapshot, replaced as a whole.
 WINDOW_SCHEMA = "order_id bigint, order_date timestamp_ntz, order_total int, customer_id bigint"
 STATUS_SCHEMA = ("order_day date, status string, row_count bigint, reason string, "
@@ -221,9 +222,7 @@ def refresh_window(spark: SparkSession, source_dir: str, target: Target, day, da
 
 def purge_before(target: Target, day) -> None:
     """Rewrite ``target`` without rows dated before ``day``; unknown dates are kept."""
-    current = target.read()
-    cutoff = F.lit(_as_date(day)).cast("timestamp_ntz")
-    target.replace(current.where(~F.coalesce(F.col("order_date") < cutoff, F.lit(False))))
+    target.delete_where(F.col("order_date") < F.lit(_as_date(day)).cast("timestamp_ntz"))
 
 
 def resume_days(spark: SparkSession, source_dir: str, target: Target, days=None, missing: str = "error",

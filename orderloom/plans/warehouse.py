@@ -102,13 +102,36 @@ class Target:
     def conform(self, df: DataFrame) -> DataFrame:
         """Columns by name in table order, cast to the table's types.
 
-        A column the table has and ``df`` lacks is an error: positional or
-        partial inserts are refused rather than filled.
+        A column the table has and ``df`` lacks is an error: partial inserts
+        are refused rather than filled.  Columns declared ``NOT NULL`` are
+        checked inside the writing job itself: a null raises there, the job
+        aborts and nothing is committed.
         """
         missing = [f.name for f in self.schema.fields if f.name not in df.columns]
         if missing:
             raise ValueError(f"{self.name}: input lacks columns {missing}")
-        return df.select(*[F.col(_quote(f.name)).cast(f.dataType).alias(f.name) for f in self.schema.fields])
+        cols = []
+        for f in self.schema.fields:
+            c = F.col(_quote(f.name)).cast(f.dataType)
+            if not f.nullable:
+                c = F.coalesce(c, F.raise_error(F.lit(f"{self.name}.{f.name} is NOT NULL")).cast(f.dataType))
+            cols.append(c.alias(f.name))
+        return df.select(*cols)
+
+    def insert_by_position(self, df: DataFrame) -> None:
+        """Append ``df``'s columns by position; the column count must match the table's."""
+        if len(df.columns) != len(self.schema.fields):
+            raise ValueError(f"{self.name}: {len(df.columns)} columns for a table of {len(self.schema.fields)}")
+        self.append(df.toDF(*[f.name for f in self.schema.fields]))
+
+    def delete_where(self, condition) -> None:
+        """Remove the rows for which ``condition`` is true, as one unit.
+
+        A row whose condition is unknown (null) is kept.  The surviving rows
+        are written as a new snapshot and swapped in.
+        """
+        current = self.read()
+        self.replace(current.where(~F.coalesce(condition, F.lit(False))))
 
     def replace(self, df: DataFrame) -> None:
         """Publish ``df`` as the table's complete new content, as one unit."""
