@@ -16,10 +16,11 @@ x AS (SELECT doc_id, received_at, recs, unnest(range(CAST(json_array_length(recs
 rec AS (SELECT doc_id, received_at, CAST(i AS INTEGER) AS record_index, json_extract(recs, '$[' || i || ']') AS rec FROM x),
 kv AS (SELECT doc_id, record_index, rec, unnest(json_keys(rec)) AS field_name FROM rec WHERE json_type(rec) = 'OBJECT'),
 typed AS (SELECT field_name, json_type(rec, '$."' || field_name || '"') AS t FROM kv),
-expected AS (SELECT * FROM (VALUES ('StockItemName'), ('Supplier'), ('UnitPackageId'), ('OuterPackageId'), ('Brand'), ('LeadTimeDays'), ('QuantityPerOuter'), ('TaxRate'), ('UnitPrice'), ('RecommendedRetailPrice'), ('TypicalWeightPerUnit'), ('CountryOfManufacture'), ('Range'), ('OrderDate'), ('DeliveryMethod'), ('ExpectedDeliveryDate'), ('SupplierReference')) v(k)),
+expected AS (SELECT rec, unnest(['StockItemName', 'Supplier', 'UnitPackageId', 'OuterPackageId', 'Brand', 'LeadTimeDays', 'QuantityPerOuter', 'TaxRate', 'UnitPrice', 'RecommendedRetailPrice', 'TypicalWeightPerUnit', 'CountryOfManufacture', 'Range', 'OrderDate', 'DeliveryMethod', 'ExpectedDeliveryDate', 'SupplierReference'])
+             AS k FROM rec),
 missing AS (
-  SELECT e.k AS field_name, count(*) AS n FROM rec, expected e
-  WHERE json_type(rec, '$."' || e.k || '"') IS NULL GROUP BY 1
+  SELECT k AS field_name, count(*) AS n FROM expected
+  WHERE json_type(rec, '$."' || k || '"') IS NULL GROUP BY 1
 )
 SELECT field_name,
        CASE WHEN t = 'VARCHAR' THEN 'string' WHEN t IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'

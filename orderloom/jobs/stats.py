@@ -86,7 +86,9 @@ def group_quantity_trend(spark: SparkSession, source_dir: str, first_year: int =
     slope = sum((y - x_mean) * q[y] for y in years) / F.lit(sxx)
     intercept = mean - slope * F.lit(x_mean)
     ss_tot = sum((q[y] - mean) * (q[y] - mean) for y in years)
-    ss_res = sum((q[y] - (intercept + slope * F.lit(float(y)))) ** 2 for y in years)
+    # residuals around the fitted line written about the mean year, which avoids
+    # cancellation against the (large) intercept
+    ss_res = sum((q[y] - (mean + slope * F.lit(y - x_mean))) ** 2 for y in years)
     r2 = F.when(ss_tot > 0, F.lit(1.0) - ss_res / ss_tot)
     return table.select(
         "stock_group_id", "stock_group_name",

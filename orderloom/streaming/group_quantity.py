@@ -52,7 +52,7 @@ def start(spark: SparkSession, headers_dir: str, lines_dir: str, bridge: DataFra
     target = warehouse.table("daily_group_quantity_deltas", DELTA_SCHEMA, partition_by="batch_id")
     target.ensure()
     pairs = bridge_pairs(bridge).join(groups.select("stock_group_id"), "stock_group_id", "left_semi")
-    pairs = bounded_broadcast(pairs, max_rows=5_000_000)
+    pairs = bounded_broadcast(pairs, max_rows=200_000)
     headers = spark.readStream.schema(HEADER_SCHEMA).option("maxFilesPerTrigger", files_per_trigger) \
         .parquet(headers_dir)
     lines = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(lines_dir)
