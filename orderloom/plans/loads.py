@@ -154,12 +154,15 @@ def load_days(spark: SparkSession, source_dir: str, target: Target, days=None,
             statuses += [DayStatus(d, kind, 0, "already loaded") for d in requested if d in present]
             requested = [d for d in requested if d not in present]
     if requested is not None and not requested:
-        record_statuses(spark, status_table, statuses, run_id) if status_table else None
+        if status_table is not None:
+            record_statuses(spark, status_table, statuses, run_id)
         return statuses
 
     staged = totals_for_days(spark, source_dir, days=requested, missing=missing)
     if requested is None and present:
-        staged = staged.where(~F.col("order_day").isin(sorted(present)))
+        # one row per calendar day already published: a bounded list, broadcast
+        done = spark.createDataFrame([(d,) for d in sorted(present)], "order_day date")
+        staged = staged.join(F.broadcast(done), "order_day", "left_anti")
     staged = cut_lineage(staged)
     checks = _day_checks(staged)
     seen = {s.order_day for s in checks}
@@ -167,6 +170,7 @@ def load_days(spark: SparkSession, source_dir: str, target: Target, days=None,
         checks += [DayStatus(d, "loaded", 0) for d in requested if d not in seen]
     good = sorted(s.order_day for s in checks if s.status == "loaded" and s.row_count > 0)
     if good:
+        # one row per passing calendar day: a bounded list, broadcast
         good_days = spark.createDataFrame([(d,) for d in good], "order_day date")
         publish = staged.join(F.broadcast(good_days), "order_day", "left_semi")
         target.publish_partitions(publish.drop("problem"), good,
