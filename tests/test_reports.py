@@ -71,3 +71,24 @@ def test_top_items_ranks_ties_by_item(spark):
     top = sums.withColumn("r", F.row_number().over(
         Window.partitionBy("order_year").orderBy(F.desc("quantity"), "stock_item_id"))).where("r <= 3")
     assert [r["stock_item_id"] for r in top.orderBy("r").collect()] == [99, 0, 1]
+
+
+def test_dynamic_pivot_agrees_with_long_form(spark, small):
+    wide = reports.dynamic_group_pivot(spark, small)
+    long = reports.group_quantity_by_year(spark, small).where("stock_group_name IS NOT NULL").collect()
+    cells = {(r.order_year, r.stock_group_name): r.quantity for r in long}
+    names = [c for c in wide.columns if c != "order_year"]
+    assert set(n for _, n in cells) <= set(names)
+    for row in wide.collect():
+        for n in names:
+            assert row[n] == cells.get((row.order_year, n))
+
+
+def test_broadcast_only_below_the_bound(spark):
+    from orderloom.functions.broadcast import bounded_broadcast
+    small_df = spark.range(10)
+    big_df = spark.range(1000)
+    joined_small = spark.range(100000).join(bounded_broadcast(small_df, max_rows=100), "id")
+    joined_big = spark.range(100000).join(bounded_broadcast(big_df, max_rows=100), "id")
+    assert "broadcast" in joined_small._jdf.queryExecution().analyzed().toString().lower()
+    assert "broadcast" not in joined_big._jdf.queryExecution().analyzed().toString().lower()
