@@ -18,7 +18,9 @@ One writer per table is assumed; there is no atomicity across tables.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
@@ -183,14 +185,16 @@ class Target:
         self.spark.sql(f"REFRESH TABLE {self.qualified}")
 
     def partition_values(self) -> list:
-        """Values of the partition column registered in the catalog (published days)."""
+        """Values of the partition column registered in the catalog (published partitions)."""
         self.ensure()
-        rows = self.spark.sql(f"SHOW PARTITIONS {self.qualified}").collect()
-        field = next(f for f in self.schema.fields if f.name == self.partition_by)
-        out = []
-        for r in rows:
-            raw = r[0].split("=", 1)[1]
-            out.append(F.lit(raw).cast(field.dataType))
-        if not out:
-            return []
-        return list(self.spark.range(1).select(*[c.alias(f"v{i}") for i, c in enumerate(out)]).first())
+        kind = next(f for f in self.schema.fields if f.name == self.partition_by).dataType.typeName()
+        values = []
+        for row in self.spark.sql(f"SHOW PARTITIONS {self.qualified}").collect():
+            raw = unquote(row[0].split("=", 1)[1])
+            if kind == "date":
+                values.append(dt.date.fromisoformat(raw))
+            elif kind in ("integer", "long", "short", "byte"):
+                values.append(int(raw))
+            else:
+                values.append(raw)
+        return values
