@@ -11,7 +11,10 @@ join, whatever the batching.
 
 Each micro-batch's counted quantities, linked to known groups through the
 static bridge, are written as that batch's own partition of a delta table, so
-a replayed batch overwrites its own rows; the result sums the deltas.
+a replayed batch overwrites its own rows.  ``compact`` folds the deltas of
+finished batches into a base snapshot that records the last batch it covers,
+swapped in as one unit; the result is the base plus the deltas of later
+batches, so it is the same before, during and after a compaction.
 """
 
 from __future__ import annotations
@@ -26,6 +29,8 @@ from orderloom.streaming.sinks import write_batch_partition
 
 LATENESS_DAYS = 7
 DELTA_SCHEMA = "order_date date, stock_group_id int, quantity bigint, batch_id bigint"
+# The compacted sums; one marker row (null day and group) carries the last batch folded in.
+BASE_SCHEMA = "order_date date, stock_group_id int, quantity bigint, through_batch bigint"
 COPY_DELAY = "1 hour"
 
 
@@ -68,6 +73,50 @@ def start(spark: SparkSession, headers_dir: str, lines_dir: str, bridge: DataFra
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
+def _tables(warehouse: Warehouse):
+    deltas = warehouse.table("daily_group_quantity_deltas", DELTA_SCHEMA, partition_by="batch_id")
+    base = warehouse.table("daily_group_quantity_base", BASE_SCHEMA)
+    return deltas, base
+
+
+def _through(base: DataFrame) -> int:
+    mark = base.where(F.col("order_date").isNull()).agg(F.max("through_batch")).first()[0]
+    return -1 if mark is None else int(mark)
+
+
+def compact(warehouse: Warehouse) -> int:
+    """Fold the deltas of every published batch into the base snapshot; returns the last batch folded.
+
+    The new base (previous sums plus the deltas after the previous mark, up to
+    the newest published batch) is written as a new snapshot and swapped in
+    with one catalog statement.  Deltas at or below the mark are ignored by
+    readers afterwards, so the stream may keep running meanwhile.
+    """
+    deltas_t, base_t = _tables(warehouse)
+    deltas_t.ensure()
+    base_t.ensure()
+    published = deltas_t.partition_values()
+    base = base_t.read()
+    previous = _through(base)
+    newest = max(published, default=previous)
+    if newest <= previous:
+        return previous
+    window = deltas_t.read().where((F.col("batch_id") > previous) & (F.col("batch_id") <= newest))
+    sums = base.where(F.col("order_date").isNotNull()).select("order_date", "stock_group_id", "quantity") \
+        .unionByName(window.select("order_date", "stock_group_id", "quantity")) \
+        .groupBy("order_date", "stock_group_id").agg(F.sum("quantity").cast("bigint").alias("quantity")) \
+        .withColumn("through_batch", F.lit(newest).cast("bigint"))
+    marker = warehouse.spark.createDataFrame([(None, None, 0, newest)], BASE_SCHEMA)
+    base_t.replace(sums.unionByName(marker))
+    return newest
+
+
 def result(warehouse: Warehouse) -> DataFrame:
-    deltas = warehouse.table("daily_group_quantity_deltas", DELTA_SCHEMA, partition_by="batch_id").read()
-    return deltas.groupBy("order_date", "stock_group_id").agg(F.sum("quantity").cast("bigint").alias("quantity"))
+    deltas_t, base_t = _tables(warehouse)
+    base_t.ensure()
+    base = base_t.read()
+    through = _through(base)
+    rows = base.where(F.col("order_date").isNotNull()).select("order_date", "stock_group_id", "quantity") \
+        .unionByName(deltas_t.read().where(F.col("batch_id") > through)
+                     .select("order_date", "stock_group_id", "quantity"))
+    return rows.groupBy("order_date", "stock_group_id").agg(F.sum("quantity").cast("bigint").alias("quantity"))

@@ -46,6 +46,9 @@ def test_group_quantities_drop_late_rows(spark, scratch):
     _land(spark, [header(1, "2016-01-01", edited=day)], HEADER_SCHEMA, h)
     _land(spark, [line(1, 1, 2, "1.00", item=7, edited=day), line(2, 1, 5, "1.00", item=8, edited=day)], LINE_SCHEMA, l)
     group_quantity.start(spark, h, l, bridge, groups, wh, ckpt).awaitTermination()
+    before = sorted(tuple(r) for r in group_quantity.result(wh).collect())
+    assert group_quantity.compact(wh) >= 0
+    assert sorted(tuple(r) for r in group_quantity.result(wh).collect()) == before
     late = dt.datetime(2016, 1, 9, 0, 0)          # on order day + 8 days: too late
     on_time = dt.datetime(2016, 1, 8, 23, 59)     # the last moment that still counts
     _land(spark, [line(3, 1, 100, "1.00", item=7, edited=on_time)], LINE_SCHEMA, l)
@@ -54,6 +57,10 @@ def test_group_quantities_drop_late_rows(spark, scratch):
     got = {(r.order_date, r.stock_group_id): r.quantity for r in group_quantity.result(wh).collect()}
     # item 7 sits twice in group 3, so its quantity links twice
     assert got == {(dt.date(2016, 1, 1), 3): 2 * (2 + 100), (dt.date(2016, 1, 1), 4): 5}
+    group_quantity.compact(wh)
+    group_quantity.compact(wh)      # nothing new: a second compaction changes nothing
+    again = {(r.order_date, r.stock_group_id): r.quantity for r in group_quantity.result(wh).collect()}
+    assert again == got
 
 
 def test_feed_stream_ignores_resent_documents(spark, scratch, medium):
