@@ -24,3 +24,10 @@ def test_json_value_edge_cases(spark):
     df = spark.createDataFrame(rows, "t string")
     got = [r[0] for r in df.select(J.scalar_text(J.get(J.parse(F.col("t")), J.key_path("k")))).collect()]
     assert got == [None, None, None, None, "[1]", "12", "true", "aé ", None, None, None, None]
+
+
+@pytest.mark.parametrize("where", ["small", "medium", "odd"])
+def test_feed_catalogue_match_matches_sql(spark, request, where):
+    src = request.getfixturevalue(where)
+    assert_same_rows(catalog.feed_stock_item_catalogue_match(spark, src), src,
+                     reference_sql("feed_stock_item_catalogue_match"))
