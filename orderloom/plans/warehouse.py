@@ -80,11 +80,6 @@ class Target:
         if self.exists():
             return self
         location = self._new_location()
-        empty = self.spark.createDataFrame([], self.schema)
-        writer = empty.write.mode("overwrite")
-        if self.partition_by:
-            writer = writer.partitionBy(self.partition_by)
-        writer.parquet(location)
         cols = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in self.schema.fields)
         part = f" PARTITIONED BY ({_quote(self.partition_by)})" if self.partition_by else ""
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified} ({cols}) USING parquet{part} "
