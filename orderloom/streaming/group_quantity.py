@@ -31,7 +31,6 @@ LATENESS_DAYS = 7
 DELTA_SCHEMA = "order_date date, stock_group_id int, quantity bigint, batch_id bigint"
 # The compacted sums; one marker row (null day and group) carries the last batch folded in.
 BASE_SCHEMA = "order_date date, stock_group_id int, quantity bigint, through_batch bigint"
-COPY_DELAY = "1 hour"
 
 
 def counted_lines(headers: DataFrame, lines: DataFrame, lateness_days: int = LATENESS_DAYS) -> DataFrame:

@@ -5,7 +5,8 @@ aggregated with Spark's state store: header fields (``max`` is idempotent for
 repeated copies), the count of distinct lines and their exact amount.  Line
 copies are removed first with an event-time bounded de-duplication: copies are
 identical rows, so they share ``last_edited_when`` and that state expires
-with the watermark.  Each micro-batch emits the full current aggregate of
+with the watermark (a day behind the newest arrival, which also tolerates
+small reorderings between landed files).  Each micro-batch emits the full current aggregate of
 every order it touched, which is upserted into the bucketed target; orders
 whose header has not arrived are held in state and not written.
 
@@ -31,7 +32,7 @@ LINE_SCHEMA = ("order_line_id bigint, order_id bigint, stock_item_id bigint, des
 TARGET_SCHEMA = ("order_id bigint, order_date date, customer_id bigint, line_count bigint, "
                  "order_total decimal(38,2), bucket int")
 BUCKETS = 64
-COPY_DELAY = "1 hour"
+COPY_DELAY = "1 day"
 
 
 def event_time(column: str):
