@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from orderloom.llm import contamination, hash_ring, host_rules, license_scan, sequence_packing, token_counts, url_templates
+from orderloom.llm import contamination, hash_ring, host_rules, license_scan, line_dedup, near_duplicates, sequence_packing, token_counts, url_templates
 
 #: Verdicts for whole domains or parts of them, which come before what is learnt from labels.
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
@@ -80,3 +80,17 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
         F.array_max(F.transform("_base", lambda d: d["first_word"])).cast("long").alias("last_word"),
         labels(F.col("_base")).alias("base_labels"), labels(F.concat("_base", own)).alias("labels"),
         F.least("license_score", F.lit(1.0)).alias("score"))
+
+
+def document_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-duplicates that every document belongs to."""
+    return near_duplicates.near_duplicate_classes(_table(spark, folder, "documents"))
+
+
+def document_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its lines that match an earlier line of the corpus, and where that line stands."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    repeated = line_dedup.repeated_lines(docs).groupBy("doc_id").agg(
+        F.array_sort(F.collect_list(F.struct("line", "of_doc", "of_line"))).alias("repeated"))
+    return docs.select("doc_id").join(repeated, "doc_id", "left").select(
+        "doc_id", F.coalesce(F.size("repeated"), F.lit(0)).alias("n_repeated"), "repeated")
