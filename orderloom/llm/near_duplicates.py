@@ -6,7 +6,8 @@ them in text order, so that two texts share it only if they share those runs in
 the same order.  Texts that share one of several sketches are candidates.
 
 Exact copies count once from the start.  Within a group of candidates, texts are
-aligned with its first text; only those that end up in different classes are
+aligned with the one that shares most sketches with others, as the original of
+many edited copies does; only those that end up in different classes are
 compared further, with ever more texts of the group, until every pair that is
 still apart has been aligned.  Large groups of true copies so take one comparison
 per text, not one per pair.
@@ -163,27 +164,30 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     sketched = cut_lineage(rows.select("id", F.md5(F.col("text").cast("binary")).alias("copy"), F.arrow_udf(order_sketches, "array<bigint>")("text").alias("sketches")))
     texts = cut_lineage(sketched.groupBy("copy").agg(F.min("id").alias("first"), F.min_by("sketches", "id").alias("sketches")))
     members = texts.select(F.col("first").alias("id"), F.explode("sketches").alias("sketch"))
-    shared = members.groupBy("sketch").agg(F.min("id").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
-    members = cut_lineage(members.join(shared, "sketch"))
+    members = members.join(members.groupBy("sketch").agg(F.count("*").alias("n")).where("n > 1"), "sketch")
+    ties = members.groupBy("id").agg(F.sum("n").alias("ties"))
+    members = cut_lineage(members.drop("n").join(ties, "id"))
+    leaders = members.groupBy("sketch").agg(F.max(F.struct("ties", "id"))["id"].alias("leader"))
+    members = cut_lineage(members.drop("ties").join(leaders, "sketch"))
     wanted = members.select("id").distinct()
     candidates = cut_lineage(rows.join(wanted, "id", "left_semi"))
 
-    pairs = cut_lineage(members.where("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct())
-    compared, links, leaders = pairs, cut_lineage(_compare(pairs, candidates)), 1
+    pairs = cut_lineage(members.where("id <> leader").select(F.least("leader", "id").alias("a"), F.greatest("leader", "id").alias("b")).distinct())
+    compared, links, turns = pairs, cut_lineage(_compare(pairs, candidates)), 1
     while True:
         classes = components(links)
         known = members.join(classes, "id", "left").select("sketch", "id", F.coalesce("class_id", "id").alias("class_id"), "leader")
         main = known.where("id = leader").select("sketch", F.col("class_id").alias("main"))
         apart = known.join(main, "sketch").where("class_id <> main")
         order = Window.partitionBy("sketch").orderBy("id")
-        turn = (apart.withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= leaders)
+        turn = (apart.withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= turns)
                 .select("sketch", F.col("id").alias("x"), F.col("class_id").alias("x_class")))
         more = (known.join(turn, "sketch").where("class_id <> x_class")
                 .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct())
         pairs = cut_lineage(more.join(compared, ["a", "b"], "left_anti"))
-        if pairs.isEmpty() and apart.groupBy("sketch").count().where(F.col("count") > leaders).isEmpty():
+        if pairs.isEmpty() and apart.groupBy("sketch").count().where(F.col("count") > turns).isEmpty():
             break
         links = cut_lineage(links.union(_compare(pairs, candidates)))
-        compared, leaders = compared.union(pairs), leaders * 4
+        compared, turns = compared.union(pairs), turns * 4
     groups = texts.join(classes.withColumnRenamed("id", "first"), "first", "left").select("copy", F.coalesce("class_id", "first").alias("class_id"))
     return sketched.select("id", "copy").join(groups, "copy").select(F.col("id").alias(key), "class_id")
