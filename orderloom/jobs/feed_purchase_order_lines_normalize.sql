@@ -33,7 +33,7 @@ pk AS (
   FROM ok, range(CAST(json_array_length(json_extract(rec, '$."OuterPackageId"')) AS BIGINT)) t(k)
   WHERE json_type(json_extract(rec, '$."OuterPackageId"')) = 'ARRAY' AND json_array_length(json_extract(rec, '$."OuterPackageId"')) > 0
   UNION ALL
-  SELECT ok.*, 0, json_extract(rec, '$."OuterPackageId"') FROM ok WHERE json_type(json_extract(rec, '$."OuterPackageId"')) IS DISTINCT FROM 'ARRAY' OR json_array_length(json_extract(rec, '$."OuterPackageId"')) = 0
+  SELECT ok.*, 0, json_extract(rec, '$."OuterPackageId"') FROM ok WHERE json_type(json_extract(rec, '$."OuterPackageId"')) IS DISTINCT FROM 'ARRAY'
 )
 SELECT doc_id, record_index, package_index, (CASE WHEN regexp_matches((CASE WHEN json_type(package) = 'VARCHAR' THEN json_extract_string(package, '$') WHEN json_type(package) IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN') THEN CAST(package AS VARCHAR) END), '^\s*[+-]?[0-9]+\s*$') THEN TRY_CAST(trim((CASE WHEN json_type(package) = 'VARCHAR' THEN json_extract_string(package, '$') WHEN json_type(package) IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN') THEN CAST(package AS VARCHAR) END)) AS INTEGER) END) AS outer_package_id,
        substr((CASE WHEN json_type(json_extract(rec, '$."StockItemName"')) = 'VARCHAR' THEN json_extract_string(json_extract(rec, '$."StockItemName"'), '$') END), 1, 100) AS stock_item_name,

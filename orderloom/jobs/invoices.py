@@ -20,7 +20,7 @@ from orderloom.functions.broadcast import bounded_broadcast
 from orderloom.operators.documents import decimal_text, nested_documents
 from orderloom.operators.totals import line_amount
 from orderloom.plans.warehouse import Warehouse
-from orderloom.session import cut_lineage
+from orderloom.session import cut_lineage, run_id
 from orderloom.sources.extracts import (ORDER_HEADER_COLUMNS, ORDER_LINE_COLUMNS, order_headers, order_lines,
                                         read_table)
 
@@ -68,7 +68,7 @@ def _load_delivery_rows(spark, source_dir, warehouse, purpose, invoice_days=None
     wh = warehouse or Warehouse.for_run(spark, purpose)
     target = delivery_target(wh)
     target.ensure()
-    rows = lines_through_json(_day_lines(spark, source_dir, invoice_days, day), f"{wh.root}/documents/{purpose}")
+    rows = lines_through_json(_day_lines(spark, source_dir, invoice_days, day), f"{wh.root}/documents/{purpose}-{run_id()}")
     target.append(rows)
     return target.read()
 

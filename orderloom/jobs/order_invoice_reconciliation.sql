@@ -9,7 +9,7 @@ inv AS (
          count(*) FILTER (WHERE NOT i.is_credit_note) AS n,
          coalesce(sum(il.q) FILTER (WHERE NOT i.is_credit_note), 0) AS invoiced,
          coalesce(sum(il.q) FILTER (WHERE i.is_credit_note), 0) AS credited
-  FROM invoices i JOIN il ON il.invoice_id = i.invoice_id
+  FROM invoices i LEFT JOIN il ON il.invoice_id = i.invoice_id
   WHERE i.order_id IS NOT NULL GROUP BY i.order_id
 )
 SELECT h.order_id, h.order_date, h.customer_id, CAST(coalesce(o.q, 0) AS BIGINT) AS ordered_quantity,

@@ -29,7 +29,7 @@ def order_invoice_reconciliation(spark: SparkSession, source_dir: str) -> DataFr
         F.sum("quantity").cast("bigint").alias("quantity"))
     invoices = read_table(spark, source_dir, "invoices").where(F.col("order_id").isNotNull()) \
         .select("invoice_id", "order_id", "is_credit_note")
-    invoiced = per_invoice.join(invoices, "invoice_id", "inner").groupBy("order_id").agg(
+    invoiced = invoices.join(per_invoice, "invoice_id", "left").groupBy("order_id").agg(
         F.count(F.when(~F.col("is_credit_note"), 1)).alias("invoices"),
         F.coalesce(F.sum(F.when(~F.col("is_credit_note"), F.col("quantity"))), F.lit(0)).cast("bigint")
         .alias("invoiced_quantity"),

@@ -88,7 +88,7 @@ def dynamic_group_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     groups = stock_groups(spark, source_dir)
     used = groups.join(bridge(spark, source_dir).select("stock_group_id").distinct(), "stock_group_id", "left_semi")
-    names = [r["stock_group_name"] for r in used.orderBy("stock_group_id").collect()]
+    names = list(dict.fromkeys(r["stock_group_name"] for r in used.orderBy("stock_group_id").collect()))
     sums = item_period_sums(_year_lines(spark, source_dir), ["order_year"])
     long = link_to_groups(sums, bridge(spark, source_dir), groups, ["order_year"], keep_unknown=True)
     wide = long.groupBy("order_year").pivot("stock_group_name", names).agg(F.sum("quantity"))

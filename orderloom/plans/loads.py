@@ -56,6 +56,8 @@ class DayStatus:
 
 
 def _as_date(d) -> dt.date:
+    if isinstance(d, dt.datetime):
+        return d.date()
     return d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d))
 
 
@@ -174,7 +176,7 @@ def load_days(spark: SparkSession, source_dir: str, target: Target, days=None,
         good_days = spark.createDataFrame([(d,) for d in good], "order_day date")
         publish = staged.join(F.broadcast(good_days), "order_day", "left_semi")
         target.publish_partitions(publish.drop("problem"), good,
-                                  mode="append" if on_existing == "append" else "overwrite", order_by="order_id")
+                                  mode="append" if on_existing == "append" else "overwrite")
     statuses += checks
     statuses.sort(key=lambda s: s.order_day)
     for s in statuses:

@@ -148,25 +148,21 @@ class Target:
         self.conform(df).write.mode("append").parquet(self.location())
         self.spark.sql(f"REFRESH TABLE {self.qualified}")
 
-    def publish_partitions(self, df: DataFrame, values, mode: str = "overwrite", order_by=None) -> None:
+    def publish_partitions(self, df: DataFrame, values, mode: str = "overwrite") -> None:
         """Publish the partitions ``values`` (exactly those present in ``df``).
 
         ``overwrite`` replaces exactly those partitions (dynamic overwrite);
         ``append`` adds files to them.  Either way each partition's new files
-        become visible at job commit.  Rows are range-partitioned on the
-        partition column (then ``order_by``) so that each task writes a
-        contiguous run of partitions and a partition gets one file, while a
-        partition holding a large share of the rows is still split across
-        tasks by the second key.  Only the published values are then
+        become visible at job commit.  Rows are rebalanced by the partition
+        column: a partition is written by one task unless it is larger than
+        the session's advisory partition size, then by as many as its size
+        takes.  Only the published values are then
         registered in the catalog, so no listing of the whole table is needed.
         """
         self.ensure()
         values = list(values)
         rows = self.conform(df)
-        keys = [self.partition_by] + ([order_by] if order_by else [])
-        parallelism = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        rows = rows.repartitionByRange(max(1, min(parallelism, len(values) * 4)), *keys)
-        writer = rows.write.partitionBy(self.partition_by)
+        writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
         if mode == "overwrite":
             writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         elif mode == "append":

@@ -4,6 +4,5 @@ Sources are folders of Parquet files that land over time (an extract written
 in arrival order).  Every job keeps its progress and operator state in a
 checkpoint folder, so a stopped job restarts where it left off, and writes
 its sink inside ``foreachBatch`` in a way that makes replaying a micro-batch
-harmless: either it rewrites the partitions it owns, or it upserts full
-current values.
+harmless: it rewrites only the partition that the micro-batch owns.
 """

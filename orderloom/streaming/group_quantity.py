@@ -52,7 +52,7 @@ def counted_lines(headers: DataFrame, lines: DataFrame, lateness_days: int = LAT
 
 
 def start(spark: SparkSession, headers_dir: str, lines_dir: str, bridge: DataFrame, groups: DataFrame,
-          warehouse: Warehouse, checkpoint: str, files_per_trigger: int = 1):
+          warehouse: Warehouse, checkpoint: str, files_per_trigger: int = 1000):
     target = warehouse.table("daily_group_quantity_deltas", DELTA_SCHEMA, partition_by="batch_id")
     target.ensure()
     pairs = bridge_pairs(bridge).join(groups.select("stock_group_id"), "stock_group_id", "left_semi")

@@ -4,7 +4,7 @@ Invoices and lines are unioned into one event stream keyed by ``invoice_id``;
 Spark's state store keeps, per invoice, its latest header row and the lines
 seen so far.  Every micro-batch emits the full current state of the invoices
 it touched; those with a header are rendered like the batch documents and
-upserted into the bucketed target, replacing the earlier version.  Lines that
+written with the micro-batch, and readers take the newest version.  Lines that
 arrive before their invoice wait in state until it comes.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from orderloom.operators.documents import JSON_OPTIONS, iso_timestamp
 from orderloom.plans.warehouse import Warehouse
-from orderloom.streaming.sinks import BUCKET, upsert
+from orderloom.streaming.sinks import CurrentRows
 
 INVOICE_SCHEMA = ("invoice_id bigint, customer_id bigint, order_id bigint, delivery_method_id int, "
                   "invoice_date date, customer_purchase_order_number string, is_credit_note boolean, "
@@ -26,9 +26,8 @@ LINE_SCHEMA = ("invoice_line_id bigint, invoice_id bigint, stock_item_id bigint,
                "package_type_id int, quantity int, unit_price decimal(18,2), tax_rate decimal(18,3), "
                "tax_amount decimal(18,2), line_profit decimal(18,2), extended_price decimal(18,2), "
                "last_edited_when timestamp_ntz")
-TARGET_SCHEMA = "id bigint, date timestamp_ntz, value string, bucket int"
+TARGET_SCHEMA = "id bigint, date timestamp_ntz, value string"
 TARGET_NAME = "ods_confirmed_delivery_json_live"
-BUCKETS = 64
 
 
 
@@ -70,21 +69,24 @@ def render(state: DataFrame) -> DataFrame:
                         F.to_json(obj, JSON_OPTIONS).alias("value"))
 
 
+def current_documents(warehouse: Warehouse) -> CurrentRows:
+    return CurrentRows(warehouse, TARGET_NAME, TARGET_SCHEMA, "id")
+
+
 def start(spark: SparkSession, invoices_dir: str, lines_dir: str, warehouse: Warehouse, checkpoint: str,
-          files_per_trigger: int = 1, buckets: int = BUCKETS):
-    target = warehouse.table(TARGET_NAME, TARGET_SCHEMA, partition_by=BUCKET)
-    target.ensure()
+          files_per_trigger: int = 1000):
+    target = current_documents(warehouse)
     inv = spark.readStream.schema(INVOICE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger) \
         .parquet(invoices_dir)
     lines = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(lines_dir)
     state = invoice_state(inv, lines)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert(target, render(batch.where(F.col("header").isNotNull())), "id", buckets)
+        target.write(render(batch.where(F.col("header").isNotNull())), batch_id)
 
     return (state.writeStream.outputMode("update").foreachBatch(apply)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def result(warehouse: Warehouse) -> DataFrame:
-    return warehouse.table(TARGET_NAME, TARGET_SCHEMA, partition_by=BUCKET).read().drop(BUCKET)
+    return current_documents(warehouse).read()

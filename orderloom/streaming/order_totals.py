@@ -3,14 +3,11 @@
 Headers and lines are unioned into one event stream keyed by ``order_id`` and
 aggregated with Spark's state store: header fields (``max`` is idempotent for
 repeated copies), the count of distinct lines and their exact amount.  Line
-copies are removed first with an event-time bounded de-duplication: copies are
-identical rows, so they share ``last_edited_when`` and that state expires
-with the watermark (a day behind the newest arrival, which also tolerates
-small reorderings between landed files).  Each micro-batch emits the full current aggregate of
-every order it touched, which is upserted into the bucketed target; orders
-whose header has not arrived are held in state and not written.
-
-The aggregation state holds one row per order ever seen; use the RocksDB
+copies are removed by their id, however late a line lands.  Each micro-batch
+emits the full current aggregate of every order it touched; orders whose header
+has not arrived are held in state and not written.
+
+The state holds one row per order and per line id ever seen; use the RocksDB
 state store provider at scale.
 """
 
@@ -20,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from orderloom.operators.totals import line_amount
 from orderloom.plans.warehouse import Warehouse
-from orderloom.streaming.sinks import BUCKET, upsert
+from orderloom.streaming.sinks import CurrentRows
 
 HEADER_SCHEMA = ("order_id bigint, customer_id bigint, salesperson_person_id bigint, order_date date, "
                  "expected_delivery_date date, customer_purchase_order_number string, "
@@ -30,9 +27,7 @@ LINE_SCHEMA = ("order_line_id bigint, order_id bigint, stock_item_id bigint, des
                "package_type_id int, quantity int, unit_price decimal(18,2), tax_rate decimal(18,3), "
                "picked_quantity int, picking_completed_when timestamp_ntz, last_edited_when timestamp_ntz")
 TARGET_SCHEMA = ("order_id bigint, order_date date, customer_id bigint, line_count bigint, "
-                 "order_total decimal(38,2), bucket int")
-BUCKETS = 64
-COPY_DELAY = "1 day"
+                 "order_total decimal(38,2)")
 
 
 def event_time(column: str):
@@ -43,8 +38,7 @@ def event_time(column: str):
 
 def order_events(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """One event stream: header events carry the header fields, line events an amount."""
-    lines = lines.withColumn("event_time", event_time("last_edited_when")) \
-        .withWatermark("event_time", COPY_DELAY).dropDuplicates(["order_line_id", "event_time"])
+    lines = lines.dropDuplicates(["order_line_id"])
     h = headers.select("order_id", "order_date", "customer_id", F.lit(1).alias("is_header"),
                        F.lit(None).cast("bigint").alias("order_line_id"),
                        F.lit(None).cast("decimal(38,2)").alias("amount"))
@@ -64,24 +58,25 @@ def running_totals(events: DataFrame) -> DataFrame:
     )
 
 
+def current_totals(warehouse: Warehouse) -> CurrentRows:
+    return CurrentRows(warehouse, "ods_order_totals_live", TARGET_SCHEMA, "order_id")
+
+
 def start(spark: SparkSession, headers_dir: str, lines_dir: str, warehouse: Warehouse, checkpoint: str,
-          files_per_trigger: int = 1, buckets: int = BUCKETS):
+          files_per_trigger: int = 1000):
     """Start the stream with ``availableNow``: process what has landed, then stop."""
-    target = warehouse.table("ods_order_totals_live", TARGET_SCHEMA, partition_by=BUCKET)
-    target.ensure()
+    target = current_totals(warehouse)
     headers = spark.readStream.schema(HEADER_SCHEMA).option("maxFilesPerTrigger", files_per_trigger) \
         .parquet(headers_dir)
     lines = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(lines_dir)
     totals = running_totals(order_events(headers, lines))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        ready = batch.where(F.col("has_header") == 1).drop("has_header")
-        upsert(target, ready, "order_id", buckets)
+        target.write(batch.where(F.col("has_header") == 1).drop("has_header"), batch_id)
 
     return (totals.writeStream.outputMode("update").foreachBatch(apply)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def result(warehouse: Warehouse) -> DataFrame:
-    target = warehouse.table("ods_order_totals_live", TARGET_SCHEMA, partition_by=BUCKET)
-    return target.read().drop(BUCKET)
+    return current_totals(warehouse).read()

@@ -6,6 +6,7 @@ import decimal
 import pytest
 
 from orderloom.jobs import invoices
+from orderloom.plans.warehouse import Warehouse
 from orderloom.sql import reference_sql
 from tests.oracle import assert_same_rows, duckdb_rows, parse_json
 
@@ -102,3 +103,10 @@ def test_amount_text_round_trip(spark, scratch):
         "invoice_id bigint, quantity int, unit_price decimal(18,2), invoice_date date")
     got = sorted((r.id, r.value or "") for r in invoices.lines_through_json(lines, scratch + "/doc").collect())
     assert got == [(1, "12345678.90"), (1, "230.50"), (2, ""), (2, "-0.30")]
+
+
+def test_two_days_load_into_one_warehouse(spark, small, scratch):
+    warehouse = Warehouse(spark, scratch + "/wh", "two_days")
+    first = invoices.invoice_json_load(spark, small, "2013-01-01", warehouse=warehouse).count()
+    both = invoices.invoice_json_load(spark, small, "2016-01-01", warehouse=warehouse)
+    assert first > 0 and both.count() > first and both.select("date").distinct().count() == 2

@@ -5,6 +5,7 @@ import json
 
 from orderloom.plans.warehouse import Warehouse
 from orderloom.streaming import feed_ingest, group_quantity, invoice_documents, order_totals
+from orderloom.streaming.sinks import CurrentRows
 from tests.builders import HEADER_SCHEMA, LINE_SCHEMA, header, line
 
 
@@ -103,3 +104,26 @@ def test_invoice_documents_follow_late_lines(spark, scratch):
     assert [x["invoice_line_id"] for x in docs[10]["lines"]] == [101]
     assert [x["invoice_line_id"] for x in docs[11]["lines"]] == [100]
     assert docs[11]["customer_purchase_order_number"] == "PO9" and "order_id" not in docs[10]
+
+
+def test_a_stopped_and_replayed_batch_loses_no_row(spark, scratch):
+    rows = CurrentRows(Warehouse(spark, scratch + "/wh", "live_rows"), "live", "id bigint, v string", "id")
+    rows.write(spark.range(100).selectExpr("id", "'old' as v"), 0)
+    rows.compact()
+    batch = spark.range(90, 110).selectExpr("id", "'new' as v")
+    rows.write(batch.where("id < 95"), 1)  # the write stopped halfway
+    rows.write(batch, 1)
+    expected = {i: "old" if i < 90 else "new" for i in range(110)}
+    assert dict(rows.read().collect()) == expected
+    rows.compact()
+    assert dict(rows.read().collect()) == expected
+
+
+def test_a_large_partition_is_written_by_several_tasks(spark, scratch):
+    target = Warehouse(spark, scratch + "/wh", "large").table("t", "id bigint, v string, day int", partition_by="day")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    try:
+        target.publish_partitions(spark.range(0, 400_000, 1, 8).selectExpr("id", "sha2(cast(id as string), 256) as v", "1 as day"), [1])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert len(target.read().inputFiles()) > 1
