@@ -153,16 +153,21 @@ class Target:
 
         ``overwrite`` replaces exactly those partitions (dynamic overwrite);
         ``append`` adds files to them.  Either way each partition's new files
-        become visible at job commit.  Rows are rebalanced by the partition
-        column: a partition is written by one task unless it is larger than
-        the session's advisory partition size, then by as many as its size
-        takes.  Only the published values are then
+        become visible at job commit.  Few partitions are spread over tasks by
+        their size, so that a large one is written by several; when there are
+        more of them than shuffle partitions, each task writes a contiguous
+        run.  Only the published values are then
         registered in the catalog, so no listing of the whole table is needed.
         """
         self.ensure()
         values = list(values)
         rows = self.conform(df)
-        writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
+        parallelism = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        if len(values) > parallelism:
+            rows = rows.repartitionByRange(parallelism, self.partition_by)
+        else:
+            rows = rows.hint("rebalance", self.partition_by)
+        writer = rows.write.partitionBy(self.partition_by)
         if mode == "overwrite":
             writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         elif mode == "append":
