@@ -41,7 +41,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     """Token ids of all documents and their places in sequences of 2048 tokens."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = sequence_packing.token_pieces(docs.select("doc_id", "text"), tokenizer)
-    return sequence_packing.pack(pieces, ["doc_id", "piece"])
+    return sequence_packing.pack(pieces, ["doc_id", "piece"], sequence_packing.packing_partitions(docs))
 
 
 STAGES = [

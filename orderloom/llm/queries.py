@@ -32,9 +32,10 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document piece in a training sequence, with a checksum of its token ids."""
-    pieces = sequence_packing.token_pieces(_table(spark, folder, "documents").select("doc_id", "text"), _tokenizer())
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    pieces = sequence_packing.token_pieces(docs, _tokenizer())
     digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return sequence_packing.pack(digests, ["doc_id", "piece"])
+    return sequence_packing.pack(digests, ["doc_id", "piece"], sequence_packing.packing_partitions(docs))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

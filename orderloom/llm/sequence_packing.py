@@ -23,8 +23,9 @@ from orderloom.llm.words import text_groups
 SEQUENCE_LENGTH = 2048
 #: Token that ends each document.
 END_ID = 0
-#: Pieces that one partition packs, and holds in memory with their ids (up to 8 kB each).
-PIECES_PER_PARTITION = 20_000
+#: Documents and bytes of text whose pieces one partition packs and holds in memory.
+DOCUMENTS_PER_PARTITION = 40_000
+BYTES_PER_PARTITION = 64_000_000
 _PIECES = pa.list_(pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())]))
 
 
@@ -53,6 +54,12 @@ def token_pieces(docs: DataFrame, tokenizer: str, text: str = "text", size: int
     return docs.select(*keep, F.inline(F.arrow_udf(pieces, kind)(F.col(text))))
 
 
+def packing_partitions(docs: DataFrame, text: str = "text") -> int:
+    """Partitions for packing the pieces of ``docs``, by a scan that encodes nothing."""
+    total = docs.agg(F.count("*").alias("rows"), F.coalesce(F.sum(F.octet_length(text)), F.lit(0)).alias("bytes")).first()
+    return 1 + max(total["rows"] // DOCUMENTS_PER_PARTITION, total["bytes"] // BYTES_PER_PARTITION)
+
+
 class OpenSequences:
     """Sequences of ``size`` tokens, counted and looked up by their remaining gap."""
 
@@ -106,15 +113,14 @@ def plan_places(lengths: np.ndarray, size: int = SEQUENCE_LENGTH) -> np.ndarray:
     return places
 
 
-def pack(pieces: DataFrame, keys: list[str], length: str = "length", size: int = SEQUENCE_LENGTH) -> DataFrame:
+def pack(pieces: DataFrame, keys: list[str], partitions: int, length: str = "length", size: int = SEQUENCE_LENGTH) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``: the place of each in a sequence of ``size`` tokens.
 
-    ``keys`` identify a piece; they decide its partition and the order of
-    placing among equal lengths.  Sequences are filled from offset 0 without
+    ``keys`` identify a piece; they decide which of the ``partitions`` packs it
+    and the order of placing among equal lengths.  Sequences are filled from offset 0 without
     gaps.  All other columns are carried along.  Lengths must be 1 to ``size``.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    partitions = 1 + pieces.count() // PIECES_PER_PARTITION
     schema = T.StructType([*pieces.schema.fields, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -44,7 +44,7 @@ def test_a_tokenizer_that_white_space_affects_is_refused():
 
 def test_packed_sequences_hold_every_document_once(spark, tokenizer, expected):
     pieces = sequence_packing.token_pieces(documents(spark), tokenizer)
-    rows = sequence_packing.pack(pieces, ["doc_id", "piece"]).collect()
+    rows = sequence_packing.pack(pieces, ["doc_id", "piece"], 2).collect()
     ids = {}
     for r in sorted(rows, key=lambda r: (r.doc_id, r.piece)):
         part = np.frombuffer(r.ids, "<u4").tolist()
@@ -66,9 +66,9 @@ def check_places(rows, size):
 
 def test_packing_wastes_little(spark):
     lengths = spark.range(20_000).select("id", (1 + F.pmod(F.xxhash64("id"), F.lit(2048))).alias("length"))
-    rows = sequence_packing.pack(lengths, ["id"]).collect()
+    rows = sequence_packing.pack(lengths, ["id"], 1).collect()
     assert check_places(rows, 2048) <= 1.02 * sum(r.length for r in rows) / 2048
-    assert sequence_packing.pack(lengths.limit(0), ["id"]).count() == 0
+    assert sequence_packing.pack(lengths.limit(0), ["id"], 1).count() == 0
 
 
 def test_checksums_can_be_taken_from_the_ids(spark, tokenizer, expected):
