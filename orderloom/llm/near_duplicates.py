@@ -6,11 +6,12 @@ them in text order, so that two texts share it only if they share those runs in
 the same order.  Texts that share one of several sketches are candidates.
 
 Exact copies count once from the start.  Within a group of candidates, texts are
-aligned with the one that shares most sketches with others, as the original of
-many edited copies does; only those that end up in different classes are
-compared further, with ever more texts of the group, until every pair that is
-still apart has been aligned.  Large groups of true copies so take one comparison
-per text, not one per pair.
+aligned first with the one that shares most sketches with others, as the
+original of many edited copies does.  Only those that end up in different
+classes are compared further, with ever more texts of the group until it is
+used up.  Short bit summaries then show most pairs to be too different, so that
+a large group of texts that are alike, but not near-duplicates, takes few
+alignments.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from bisect import bisect_left
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from orderloom.llm.words import LOWER_ASCII, NOT_ALPHANUMERIC, Words, mix, split_words, text_groups, window_hashes
 from orderloom.session import cut_lineage
@@ -29,6 +30,11 @@ MIN_SIMILARITY = 0.8
 #: With 16 sketches of 3 runs, texts at the least similarity share none with a probability of 0.00001.
 SKETCHES = 16
 RUNS_PER_SKETCH = 3
+#: Length of a text's bit summary.
+SUMMARY_BITS = 512
+#: Standard deviations by which summaries may differ more than those of texts at the least similarity do on average.
+SUMMARY_MARGIN = 5
+_MARKS = pa.struct([("size", pa.int64()), ("bits", pa.list_(pa.int64())), ("sketches", pa.list_(pa.int64()))])
 
 
 def _runs(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -54,11 +60,20 @@ def _runs(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return mix(hashes + label * np.uint64(0x9E3779B97F4A7C15)), np.searchsorted(owner, np.arange(len(counts) + 1))
 
 
-def _sketches(texts: list[bytes]) -> list[list[int]]:
-    runs, first = _runs(split_words([t.translate(LOWER_ASCII) for t in texts], NOT_ALPHANUMERIC))
+def _summaries(runs: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """One row of 64-bit numbers per text: runs fall into as many classes as there are bits, and a bit is the
+    last one of the smallest hash in its class.  Bits of two texts differ half as often as those hashes do."""
+    texts = len(first) - 1
+    least = np.full(texts * SUMMARY_BITS, np.uint64(2**64 - 2))
+    text_of = np.repeat(np.arange(texts), np.diff(first))
+    np.minimum.at(least, text_of * SUMMARY_BITS + (mix(runs) % np.uint64(SUMMARY_BITS)).astype(np.int64), runs)
+    return np.packbits((least & np.uint64(1)).astype(bool).reshape(texts, SUMMARY_BITS), axis=1).view(np.int64)
+
+
+def _sketches(runs: np.ndarray, first: np.ndarray) -> list[list[int]]:
     counts = np.diff(first)
     filled = np.flatnonzero(counts)
-    out: list[list[int]] = [[] for _ in texts]
+    out: list[list[int]] = [[] for _ in counts]
     if not len(filled):
         return out
     starts, lengths = first[filled], counts[filled]
@@ -84,8 +99,13 @@ def _sketches(texts: list[bytes]) -> list[list[int]]:
 
 
 def order_sketches(texts: pa.Array) -> pa.Array:
-    """The sketches of each text; none for a text without words."""
-    return pa.array((s for group in text_groups(texts) for s in _sketches(group)), pa.list_(pa.int64()))
+    """Number of runs, bit summary and sketches of each text; a text without words has no sketches."""
+    out = []
+    for group in text_groups(texts):
+        runs, first = _runs(split_words([t.translate(LOWER_ASCII) for t in group], NOT_ALPHANUMERIC))
+        values = zip(np.diff(first).tolist(), _summaries(runs, first).tolist(), _sketches(runs, first), strict=True)
+        out += [{"size": size, "bits": bits, "sketches": sketches} for size, bits, sketches in values]
+    return pa.array(out, _MARKS)
 
 
 def _increasing(places: np.ndarray) -> int:
@@ -151,6 +171,19 @@ def _compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return sides.where(similar("_a", "_b") >= MIN_SIMILARITY).select("a", "b")
 
 
+def _may_align(x: str, y: str) -> Column:
+    """Whether sizes and summaries of two texts leave room for the least similarity.
+
+    A similar pair is missed with a probability below 0.00001, as by the sketches.
+    """
+    size_x, size_y, bits_x, bits_y = (F.col(f"{side}.{c}") for c in ("size", "bits") for side in (x, y))
+    union = (size_x + size_y) / (1 + MIN_SIMILARITY)
+    differ = sum(F.bit_count(bits_x[k].bitwiseXOR(bits_y[k])) for k in range(SUMMARY_BITS // 64))
+    rate, classes = (1 - MIN_SIMILARITY) / 2, F.least(union, F.lit(float(SUMMARY_BITS)))
+    most = F.least((1 - MIN_SIMILARITY) * union + 1e-6, rate * classes + SUMMARY_MARGIN * F.sqrt(rate * (1 - rate) * classes))
+    return (F.least(size_x, size_y) >= MIN_SIMILARITY * F.greatest(size_x, size_y) - 1e-6) & (differ <= most)
+
+
 def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: ``key`` and ``class_id``, the smallest key of its near-duplicates.
 
@@ -161,33 +194,38 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     """
     value = F.coalesce(F.col(text), F.lit(""))
     rows = docs.select(F.col(key).alias("id"), value.alias("text"))
-    sketched = cut_lineage(rows.select("id", F.md5(F.col("text").cast("binary")).alias("copy"), F.arrow_udf(order_sketches, "array<bigint>")("text").alias("sketches")))
-    texts = cut_lineage(sketched.groupBy("copy").agg(F.min("id").alias("first"), F.min_by("sketches", "id").alias("sketches")))
-    members = texts.select(F.col("first").alias("id"), F.explode("sketches").alias("sketch"))
+    marks = F.arrow_udf(order_sketches, "struct<size:bigint,bits:array<bigint>,sketches:array<bigint>>")("text")
+    marked = cut_lineage(rows.select("id", F.md5(F.col("text").cast("binary")).alias("copy"), marks.alias("marks")))
+    texts = cut_lineage(marked.groupBy("copy").agg(F.min("id").alias("id"), F.min_by("marks", "id").alias("marks")).select("copy", "id", "marks.*"))
+    summaries = texts.select("id", "size", "bits")
+    members = texts.select("id", F.explode("sketches").alias("sketch"))
     members = members.join(members.groupBy("sketch").agg(F.count("*").alias("n")).where("n > 1"), "sketch")
-    ties = members.groupBy("id").agg(F.sum("n").alias("ties"))
-    members = cut_lineage(members.drop("n").join(ties, "id"))
+    members = cut_lineage(members.join(members.groupBy("id").agg(F.sum("n").alias("ties")), "id"))
     leaders = members.groupBy("sketch").agg(F.max(F.struct("ties", "id"))["id"].alias("leader"))
-    members = cut_lineage(members.drop("ties").join(leaders, "sketch"))
-    wanted = members.select("id").distinct()
-    candidates = cut_lineage(rows.join(wanted, "id", "left_semi"))
-
-    pairs = cut_lineage(members.where("id <> leader").select(F.least("leader", "id").alias("a"), F.greatest("leader", "id").alias("b")).distinct())
-    compared, links, turns = pairs, cut_lineage(_compare(pairs, candidates)), 1
-    while True:
-        classes = components(links)
-        known = members.join(classes, "id", "left").select("sketch", "id", F.coalesce("class_id", "id").alias("class_id"), "leader")
+    # the group's texts take their turns in an order that their keys' hashes give, from 0 to n
+    turn = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / (1 << 30) * F.col("n")
+    members = cut_lineage(members.join(leaders, "sketch").select("sketch", "id", "leader", turn.alias("turn")))
+    candidates = cut_lineage(rows.join(members.select("id").distinct(), "id", "left_semi"))
+
+    pairs = members.where("id <> leader").select(F.least("leader", "id").alias("a"), F.greatest("leader", "id").alias("b")).distinct()
+    links = cut_lineage(_compare(pairs, candidates))
+    classes = components(links)
+    last, start, end = members.agg(F.max("turn")).first()[0] or 0, 0, 16
+    while start <= last:
+        known = members.join(classes, "id", "left").withColumn("class_id", F.coalesce("class_id", "id"))
         main = known.where("id = leader").select("sketch", F.col("class_id").alias("main"))
-        apart = known.join(main, "sketch").where("class_id <> main")
-        order = Window.partitionBy("sketch").orderBy("id")
-        turn = (apart.withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= turns)
-                .select("sketch", F.col("id").alias("x"), F.col("class_id").alias("x_class")))
-        more = (known.join(turn, "sketch").where("class_id <> x_class")
-                .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct())
-        pairs = cut_lineage(more.join(compared, ["a", "b"], "left_anti"))
-        if pairs.isEmpty() and apart.groupBy("sketch").count().where(F.col("count") > turns).isEmpty():
+        apart = cut_lineage(known.join(main, "sketch").where("class_id <> main").select("sketch", "id", "class_id"))
+        if apart.isEmpty():
             break
-        links = cut_lineage(links.union(_compare(pairs, candidates)))
-        compared, turns = compared.union(pairs), turns * 4
-    groups = texts.join(classes.withColumnRenamed("id", "first"), "first", "left").select("copy", F.coalesce("class_id", "first").alias("class_id"))
-    return sketched.select("id", "copy").join(groups, "copy").select(F.col("id").alias(key), "class_id")
+        others = (known.where((F.col("turn") >= start) & (F.col("turn") < end)).select("sketch", "id", "class_id")
+                  .join(apart.select("sketch").distinct(), "sketch", "left_semi"))
+        pairs = cut_lineage(apart.join(summaries, "id").alias("x").join(others.join(summaries, "id").alias("y"), "sketch")
+                            .where((F.col("x.class_id") != F.col("y.class_id")) & _may_align("x", "y"))
+                            .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
+        found = cut_lineage(_compare(pairs, candidates))
+        if not found.isEmpty():
+            links = links.union(found)
+            classes = components(links)
+        start, end = end, end * 16
+    groups = texts.join(classes, "id", "left").select("copy", F.coalesce("class_id", "id").alias("class_id"))
+    return marked.select("id", "copy").join(groups, "copy").select(F.col("id").alias(key), "class_id")

@@ -1,3 +1,4 @@
+import numpy as np
 import pyarrow as pa
 
 from orderloom.llm import near_duplicates
@@ -42,6 +43,12 @@ def test_corpus_classes_equal_a_plain_comparison(spark):
     check(spark, [r.text for r in rows])
 
 
+def test_a_group_of_texts_that_are_alike_but_not_all_near_duplicates(spark):
+    random = np.random.default_rng(5)
+    base = [f"word{i}" for i in range(300)]
+    check(spark, [" ".join(np.where(random.random(300) < share, f"edit{k}", base)) for k, share in enumerate(np.linspace(0.0, 0.09, 90))])
+
+
 def test_alignment_depends_on_order():
     base = [f"word{i}" for i in range(100)]
     same, moved = " ".join(base), " ".join(base[50:] + base[:50])
