@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, functions as F
 
 
-def _is_name_char(ch: str, first: bool) -> bool:
-    if ch == "_" or ch.isalpha():
-        return True
-    if first:
-        return False
-    return ch.isdigit() or ch in "-."
+#: Characters that may start a name by the XML standard, without the colon and those beyond the basic plane.
+_NAME_START = (r"A-Z_a-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u02FF\u0370-\u037D\u037F-\u1FFF\u200C\u200D\u2070-\u218F"
+               r"\u2C00-\u2FEF\u3001-\uD7FF\uF900-\uFDCF\uFDF0-\uFFFD")
+# symbols in these ranges are encoded all the same, as older parsers refuse them
+_FIRST = re.compile(rf"(?=[^\W\d])[{_NAME_START}]")
+_LATER = re.compile(rf"(?=[\w.\-])[{_NAME_START}\-.0-9]")
 
 
 def xml_name(name: str) -> str:
@@ -22,7 +24,7 @@ def xml_name(name: str) -> str:
     """
     out = []
     for i, ch in enumerate(name):
-        if _is_name_char(ch, i == 0):
+        if (_LATER if i else _FIRST).match(ch):
             out.append(ch)
         else:
             out.append(f"_x{ord(ch):04X}_" if ord(ch) <= 0xFFFF else f"_x{ord(ch):08X}_")

@@ -93,4 +93,5 @@ def shred_root_array(documents: Column, schema: str) -> Column:
     and type from ``schema`` (``"id bigint, date string, ..."``); a document
     that is not such an array gives no rows.
     """
-    return F.coalesce(F.from_json(documents, ArrayType(StructType.fromDDL(schema))), F.array())
+    rows = F.from_json(documents, ArrayType(StructType.fromDDL(schema)))
+    return F.when(documents.rlike(r"^\s*\["), rows)

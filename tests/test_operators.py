@@ -52,7 +52,7 @@ def test_document_files_and_root_array_shred(spark, scratch):
                           "value string").repartition(2).write.text(folder)
     docs = read_document_files(spark, folder)
     rows = docs.select(F.inline(shred_root_array(F.col("body"), "id bigint, v decimal(18,2)"))).collect()
-    assert sorted((r.id, r.v) for r in rows if r.id) == [(1, __import__("decimal").Decimal("12.50")), (2, None)]
+    assert sorted((r.id, r.v) for r in rows) == [(1, __import__("decimal").Decimal("12.50")), (2, None)]
 
 
 def test_rooted_json_keeps_row_order_and_drops_nulls(spark):

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import re
+from xml.etree import ElementTree
 from decimal import Decimal
 
 from hypothesis import HealthCheck, given, settings, strategies as st
@@ -25,6 +26,11 @@ def test_xml_names_are_legal_and_reversible(name):
         assert decoded == name
 
 
+def test_xml_names_can_be_parsed():
+    for name in ("m²", "5 €", "½ litre", "Größe-2", "a.b_c"):
+        ElementTree.fromstring(f"<{xml_name(name)}/>")
+
+
 @SPARK_SETTINGS
 @given(st.lists(st.tuples(st.integers(1, 5), quantities, st.one_of(st.none(), prices)), min_size=1, max_size=30))
 def test_amount_text_survives_the_json_round_trip(spark, tmp_path_factory, rows):
