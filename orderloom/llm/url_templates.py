@@ -2,24 +2,23 @@
 
 Paths of a host form a tree of segments.  Segments that vary (numbers, long or
 encoded names) become wildcards; branches whose share of good pages doesn't
-differ from that of their middle sibling beyond chance are merged into one.  A
+differ from that of their middle sibling beyond chance are merged into one, at
+every depth and whatever their number.  A
 template's purity is the share of good pages among its labelled ones, smoothed
 towards its host's and that towards all hosts'.  Impure templates are blocked.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from orderloom.llm.license_scan import CAPITALS, SMALL
 from orderloom.session import cut_lineage
 
-#: Segments of a path that are told apart; what follows is one wildcard.
-DEPTH = 4
-#: A node with more named branches takes them for values of a variable.
-MAX_BRANCHES = 100
-#: Standard errors by which a branch must differ from the middle one to stay apart.
-DIFFERENT = 3.0
+#: Chance that any branch of a node stays apart although all have the same share of good pages.
+CHANCE = 0.003
 #: Labelled pages that the host's purity counts for in a template's, and all hosts' in a host's.
 PRIOR_PAGES = 10.0
 MIN_PURITY = 0.5
@@ -46,27 +45,41 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("string"))
 
 
-def _merge_level(shapes: DataFrame, level: int) -> DataFrame:
-    """Replace the segment at ``level`` by ``*`` where its branch needn't stay apart."""
-    node, branch = ["host", *(f"s{k}" for k in range(level))], f"s{level}"
-    branches = shapes.groupBy(*node, branch).agg(F.sum("labelled").alias("l"), F.sum("good").alias("g"))
+def _merge_level(paths: DataFrame) -> DataFrame:
+    """Move the next segment of each path to its template, as ``*`` where its branch needn't stay apart.
+
+    By Chernoff's bound, ``l`` labelled pages differ from a rate as much as
+    they do with a probability of at most ``exp(-l * divergence)``; each branch
+    of a node is one more try.
+    """
+    node = ["host", "template"]
+    branches = paths.groupBy(*node, F.col("rest")[0].alias("branch")).agg(F.sum("labelled").alias("l"), F.sum("good").alias("g"))
     own = F.col("g") / F.nullif(F.col("l"), F.lit(0))
-    nodes = branches.groupBy(*node).agg(F.percentile_approx(own, 0.5).alias("middle"), F.count(branch).alias("n_branches"))
-    rate = F.col("middle")
-    error = F.sqrt(F.greatest(rate * (1 - rate), F.lit(0.01)) / F.nullif(F.col("l"), F.lit(0)))
-    apart = (F.abs(own - rate) > DIFFERENT * error) & (F.col("n_branches") <= MAX_BRANCHES)
+    nodes = branches.groupBy(*node).agg(F.percentile_approx(own, 0.5).alias("middle"), F.count_if(F.col("l") > 0).alias("tries"))
+    rate = F.least(F.greatest("middle", F.lit(0.01)), F.lit(0.99))
+    divergence = (F.when(own > 0, own * F.ln(own / rate)).otherwise(0.0) + F.when(own < 1, (1 - own) * F.ln((1 - own) / (1 - rate))).otherwise(0.0))
+    apart = (F.col("l") > 0) & (own != F.col("middle")) & (F.col("l") * divergence > F.ln(F.col("tries") / CHANCE))
+    named = branches.join(nodes, node).where(apart).select(*node, "branch", F.col("branch").alias("name"))
+    return (paths.withColumn("branch", F.col("rest")[0]).join(named, [*node, "branch"], "left")
+            .withColumn("template", F.concat("template", F.lit("/"), F.coalesce("name", F.lit("*"))))
+            .withColumn("rest", F.slice("rest", 2, F.size("rest"))).select(paths.columns))
 
-    def same(a: str, b: str, names: list[str]) -> Column:
-        condition = F.lit(True)
-        for name in names:
-            condition = condition & F.col(f"{a}.{name}").eqNullSafe(F.col(f"{b}.{name}"))
-        return condition
 
-    named = (branches.alias("b").join(nodes.alias("n"), same("b", "n", node))
-             .where(F.coalesce(apart, F.lit(False))).select(*(F.col(f"b.{c}").alias(c) for c in [*node, branch])))
-    kept = shapes.alias("s").join(named.withColumn("_named", F.lit(True)).alias("k"), same("s", "k", [*node, branch]), "left")
-    others = [F.col(f"s.{c}") for c in shapes.columns if c != branch]
-    return kept.select(*others, F.when(F.col(f"s.{branch}").isNull() | F.col("_named"), F.col(f"s.{branch}")).otherwise("*").alias(branch))
+def _with_templates(shapes: DataFrame) -> DataFrame:
+    """``shapes`` with ``template``, found from the root down.
+
+    Where no node has both good and bad pages left, all further segments are
+    wildcards, so that very deep paths without labels take no more steps.
+    """
+    rest = F.split(F.substring("_shape", 2, 1 << 30), "/")
+    paths, done = cut_lineage(shapes.select("*", F.lit("").alias("template"), rest.alias("rest"))), []
+    while not (paths.groupBy("host", "template").agg(F.sum("labelled").alias("l"), F.sum("good").alias("g"))
+               .where("g > 0 and g < l").isEmpty()):
+        merged = cut_lineage(_merge_level(paths))
+        done.append(merged.where(F.size("rest") == 0))
+        paths = merged.where(F.size("rest") > 0)
+    done.append(paths.withColumn("template", F.concat("template", F.repeat(F.lit("/*"), F.size("rest")))))
+    return reduce(DataFrame.union, done).drop("rest")
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], url: str = "url", good: str = "good") -> DataFrame:
@@ -81,15 +94,10 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], url: str = "url", good:
     kept = [c for c in pages.columns if c not in new]
     split = pages.select(*kept, url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
     parts = F.transform(F.filter(F.split("path", "/"), lambda s: s != ""), lambda s: F.when(s.rlike(_VARIABLE), "*").otherwise(s))
-    shape = F.when(F.size(parts) > DEPTH, F.concat(F.slice(parts, 1, DEPTH), F.array(F.lit("**")))).otherwise(parts)
-    split = split.withColumn("_shape", F.concat(F.lit("/"), F.array_join(shape, "/")))
+    split = split.withColumn("_shape", F.concat(F.lit("/"), F.array_join(parts, "/")))
 
     counts = split.groupBy("host", "_shape").agg(F.count(good).alias("labelled"), F.count_if(F.col(good)).alias("good"))
-    names = F.split(F.substring("_shape", 2, 1 << 30), "/")
-    shapes = cut_lineage(counts.select("*", *(F.get(names, F.lit(k)).alias(f"s{k}") for k in range(DEPTH + 1))))
-    for level in range(DEPTH):
-        shapes = _merge_level(shapes, level)
-    shapes = cut_lineage(shapes.withColumn("template", F.concat(F.lit("/"), F.concat_ws("/", *(f"s{k}" for k in range(DEPTH + 1))))))
+    shapes = cut_lineage(_with_templates(counts))
 
     hosts = cut_lineage(shapes.groupBy("host").agg(F.sum("labelled").alias("host_l"), F.sum("good").alias("host_g")))
     total = hosts.agg(F.sum("host_l").alias("l"), F.sum("host_g").alias("g")).first()

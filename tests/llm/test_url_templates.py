@@ -41,6 +41,17 @@ def test_an_impure_branch_is_blocked_and_similar_ones_are_merged(spark):
     assert {(r.template, r.verdict) for r in judged} == {("/*/*", "allow"), ("/spam/*", "block")}
 
 
+def test_a_bad_section_is_blocked_among_hundreds_and_far_down(spark):
+    sections = ["spam", *("".join(chr(97 + int(d)) for d in f"{i:03}") for i in range(150))]
+    rows = [(f"http://wide.org/{s}/{i}", s != "spam") for s in sections for i in range(40)]
+    rows += [(f"http://deep.org/a/b/c/d/e/{s}/{i}", s != "spam") for s in ("news", "blog", "spam") for i in range(40)]
+    rows += [(f"http://slugs.org/{s}", k % 20 > 0) for k, s in enumerate(sections)] + [("http://trap.org" + "/x" * 900, None)]
+    judged = url_templates.judge_urls(spark.createDataFrame(rows, "url string, good boolean"), {}).collect()
+    assert {(r.host, r.template, r.verdict) for r in judged} == {
+        ("wide.org", "/*/*", "allow"), ("wide.org", "/spam/*", "block"), ("deep.org", "/*/*/*/*/*/*/*", "allow"),
+        ("deep.org", "/*/*/*/*/*/spam/*", "block"), ("slugs.org", "/*", "allow"), ("trap.org", "/*" * 900, "allow")}
+
+
 @pytest.mark.parametrize("column", ["url string, good boolean"])
 def test_no_pages(spark, column):
     assert url_templates.judge_urls(spark.createDataFrame([], column), URL_RULES).count() == 0
