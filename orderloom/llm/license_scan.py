@@ -2,14 +2,15 @@
 
 Texts are compared by their words: ASCII letters in lower case, digits and
 everything beyond ASCII.  A rule is a pattern over words with a literal phrase
-that any match contains; patterns run only on texts that hold a general word of
-licensing, and there only if the rule's phrase occurs.  A match inside a longer
+that any match contains; patterns run only on texts that hold one of a few words
+of which every phrase has one, and there only if the rule's phrase occurs.  A match inside a longer
 one of a rule with the same or a higher priority is suppressed, so that "GNU
 General Public License, version 3" isn't also reported without its version.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, functions as F
@@ -17,10 +18,6 @@ from pyspark.sql import Column, DataFrame, functions as F
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-#: Texts without any of these beginnings of words hold no signature.
-HINTS = (" licen", " unlicen", " copyleft ", " public domain ", " all rights reserved ", " creative commons ", " cc by", " cc0 ",
-         " spdx ", " gpl", " lgpl", " agpl", " wtfpl ")
-
 #: Labels of licenses without versions, and phrases that name them.
 PLAIN = {
     "mit": ["mit license", "mit licence", "expat license"],
@@ -105,6 +102,15 @@ def signature_rules() -> list[Rule]:
     return rules
 
 
+def hints(phrases: Iterable[str]) -> list[str]:
+    """A few beginnings of words of which each phrase has one, so that texts without any hold no phrase."""
+    found = [" licen"]
+    for phrase in sorted(set(phrases), key=lambda phrase: (len(phrase), phrase)):
+        if not any(hint in f" {phrase} " for hint in found):
+            found.append(" " + max(phrase.split(), key=lambda word: (len(word), word)))
+    return found
+
+
 def normal_words(text: Column) -> Column:
     """The words of ``text``, each between single blanks; one blank for a text without words."""
     return F.regexp_replace(F.concat(F.lit(" "), F.translate(F.coalesce(text, F.lit("")), CAPITALS, SMALL), F.lit(" ")), SEPARATORS, " ")
@@ -142,7 +148,7 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
                                F.lit(r.priority).alias("priority"), F.lit(r.score).alias("score")) for r in signature_rules()))
     none = "array<struct<label:string,phrase:string,first_word:int,end_word:int,priority:int,score:double>>"
     hinted = F.lit(False)
-    for hint in HINTS:
+    for hint in hints(r.phrase for r in signature_rules()):
         hinted = hinted | F.contains(words, F.lit(hint))
     matches = F.flatten(F.transform(
         F.filter(rules, lambda r: F.contains(words, r["phrase"])),

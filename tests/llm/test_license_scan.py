@@ -30,6 +30,15 @@ def test_the_most_exact_rule_wins(spark):
     assert {r.text: {d.label for d in r.detections if not d.suppressed} for r in rows} == labels
 
 
+def test_names_without_a_general_word_of_licensing_are_found(spark):
+    found = license_scan.hints(r.phrase for r in signature_rules())
+    assert all(any(hint in f" {r.phrase} " for hint in found) for r in signature_rules())
+    labels = {"Released under MPL 2.0": "mpl-2.0", "Apache 2.0": "apache-2.0", "BSD 3-Clause": "bsd-3-clause", "EPL 2.0": "epl-2.0",
+              "CDDL 1.0": "cddl-1.0", "EUPL 1.2": "eupl-1.2"}
+    rows = license_scan.scan_licenses(documents(spark, list(labels))).collect()
+    assert {r.text: {d.label for d in r.detections if not d.suppressed} for r in rows} == {text: {label} for text, label in labels.items()}
+
+
 def test_there_are_hundreds_of_rules_and_no_documents_do_no_harm(spark):
     assert len(signature_rules()) > 300
     assert license_scan.scan_licenses(documents(spark, [])).count() == 0
