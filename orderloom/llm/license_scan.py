@@ -10,6 +10,7 @@ General Public License, version 3" isn't also reported without its version.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from typing import NamedTuple
 
@@ -71,6 +72,28 @@ VERSIONED = {
 CC_TERMS = {"by": "attribution", "by-sa": "attribution sharealike", "by-nd": "attribution noderivatives", "by-nc": "attribution noncommercial",
             "by-nc-sa": "attribution noncommercial sharealike", "by-nc-nd": "attribution noncommercial noderivatives"}
 CC_VERSIONS = ["1.0", "2.0", "2.5", "3.0", "4.0"]
+#: Short names that mean other things too; they count only with a version or in a notice.
+AMBIGUOUS = {"apache", "epl", "mpl", "zpl"}
+#: Sentences that license texts and file headers are known by.
+SENTENCES = {
+    "mit": ["permission is hereby granted free of charge"],
+    "boost-1.0": ["permission is hereby granted free of charge to any person or organization obtaining a copy"],
+    "bsd": ["redistribution and use in source and binary forms"],
+    "bsd-3-clause": ["contributors may be used to endorse or promote products derived from this software"],
+    "bsd-4-clause": ["all advertising materials mentioning features or use of this software must display"],
+    "isc": ["permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
+            "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted"],
+    "zlib": ["this software is provided as is without any express or implied warranty"],
+    "unlicense": ["this is free and unencumbered software released into the public domain"],
+    "apache-2.0": ["terms and conditions for use reproduction and distribution"],
+    "gpl": ["this program is free software you can redistribute it and or modify it"],
+    "lgpl": ["this library is free software you can redistribute it and or modify it"],
+}
+#: SPDX identifiers that differ from the labels.
+SPDX_IDS = {"boost-1.0": "bsl 1 0", "psf-2.0": "(?:psf|python) 2 0"}
+_SPDX = "spdx license identifier"
+#: An identifier of an SPDX expression and the operator after it.
+_SPDX_TERM = r"[0-9a-z]+(?: (?:[0-9]+[a-z]?|only|or later|clause|by|nc|sa|nd))*(?: with(?: [0-9a-z]+){1,5}?)? (?:or|and) "
 _NOTICE = r"(?:licensed|released|distributed|available|published|provided) under (?:the )?(?:terms of )?(?:the )?(?:gnu )?"
 
 
@@ -82,23 +105,30 @@ class Rule(NamedTuple):
     score: float
 
 
-def _version(text: str) -> str:
+def _version(text: str, joined: str) -> str:
+    """A version after a name, as in "GPL 3.0", "GPL version 3" and, with ``joined`` in between, "GPLv3"."""
     major, minor = text.split(".")
-    return rf" (?:version |v ?)?{major}" + (rf"(?: {minor})?(?! [0-9] )" if minor == "0" else f" {minor}")
+    return rf"(?: (?:version |v ?)?|{joined}){major}" + (rf"(?: {minor})?(?! [0-9] )" if minor == "0" else f" {minor}")
 
 
 def signature_rules() -> list[Rule]:
-    """All rules: each name alone, with a version, and within a notice that grants the license."""
+    """All rules: names alone, with a version, and within a notice that grants the license; license texts; SPDX identifiers."""
     named = [(label, phrase, "", 1, 0.5) for label, phrases in PLAIN.items() for phrase in phrases]
-    named += [(f"{label}-{version}", phrase, _version(version), 2, 0.8)
+    named += [(label, phrase, "", 1, 0.5) for label, (phrases, _) in VERSIONED.items() for phrase in phrases if phrase not in PLAIN.get(label, [])]
+    named += [(f"{label}-{version}", phrase, _version(version, "v" if phrase in AMBIGUOUS else "v?"), 2, 0.8)
               for label, (phrases, versions) in VERSIONED.items() for phrase in phrases for version in versions]
     named += [(f"cc-{terms}-{version}", phrase, " " + version.replace(".", " "), 2, 0.8)
               for terms, full in CC_TERMS.items() for version in CC_VERSIONS
               for phrase in ("cc " + terms.replace("-", " "), "creative commons " + full)]
     rules = []
     for label, phrase, version, priority, score in named:
-        rules.append(Rule(label, phrase, f"(?<= ){phrase}{version}(?= )", priority, score))
+        if version or phrase not in AMBIGUOUS:
+            rules.append(Rule(label, phrase, f"(?<= ){phrase}{version}(?= )", priority, score))
         rules.append(Rule(label, phrase, f"(?<= ){_NOTICE}{phrase}{version}(?= )", priority, score + 0.2))
+    rules += [Rule(label, phrase, f"(?<= ){phrase}(?= )", 1, 0.9) for label, phrases in SENTENCES.items() for phrase in phrases]
+    # a later term's match spans the earlier ones, which its lower priority keeps from being suppressed
+    rules += [Rule(label, _SPDX, f"(?<= ){_SPDX} {_SPDX_TERM * k}{SPDX_IDS.get(label, re.sub('[-.]', ' ', label))}(?= )", -k, 1.0)
+              for label in dict.fromkeys(x[0] for x in named) for k in range(3)]
     return rules
 
 

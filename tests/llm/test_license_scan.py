@@ -39,6 +39,18 @@ def test_names_without_a_general_word_of_licensing_are_found(spark):
     assert {r.text: {d.label for d in r.detections if not d.suppressed} for r in rows} == {text: {label} for text, label in labels.items()}
 
 
+def test_names_without_version_joined_versions_identifiers_and_license_texts(spark):
+    labels = {"Mozilla Public License": {"mpl"}, "Eclipse Public License": {"epl"}, "Artistic License": {"artistic"}, "LGPL": {"lgpl"}, "AGPL": {"agpl"},
+              "GNU Lesser General Public License": {"lgpl"}, "GPLv3": {"gpl-3.0"}, "LGPLv2.1+": {"lgpl-2.1"}, "the EPL table": set(), "run apache2": set(),
+              "licensed under the MPL": {"mpl"}, "SPDX-License-Identifier: MIT": {"mit"}, "SPDX-License-Identifier: Artistic-2.0": {"artistic-2.0"},
+              "SPDX-License-Identifier: ISC OR MIT": {"isc", "mit"}, "SPDX-License-Identifier: BSL-1.0\nint x;": {"boost-1.0"},
+              "Permission is hereby granted, free of charge, to any person": {"mit"}, "Redistribution and use in source and binary forms": {"bsd"}}
+    rows = license_scan.scan_licenses(documents(spark, list(labels))).collect()
+    assert {r.text: {d.label for d in r.detections if not d.suppressed} for r in rows} == labels
+    for r in rows:
+        assert {(d.label, d.phrase, d.first_word, d.end_word) for d in r.detections} == set(brute_force(r.text)), r.text
+
+
 def test_there_are_hundreds_of_rules_and_no_documents_do_no_harm(spark):
     assert len(signature_rules()) > 300
     assert license_scan.scan_licenses(documents(spark, [])).count() == 0
