@@ -14,21 +14,28 @@ from orderloom.llm import contamination, host_rules, line_dedup, near_duplicates
 from orderloom.session import cut_lineage
 
 
+def _with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row``, which is unique and never null, and in the order of ``doc_id``; stored, so that it stays the same."""
+    return cut_lineage(docs.withColumn("_row", F.struct("doc_id", F.monotonically_increasing_id().alias("number"))))
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail the quality rules of their host."""
     return host_rules.apply_host_rules(docs).where("kept").select(docs.columns)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take lines out that stood in an earlier document, and drop documents of which nothing is left."""
-    left = line_dedup.remove_lines(docs, line_dedup.repeated_lines(docs)).where(F.col("text").rlike(r"\S"))
-    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Take lines out that stood in an earlier document, and drop documents of which no word is left."""
+    rows = _with_row_keys(docs)
+    left = line_dedup.remove_lines(rows, line_dedup.repeated_lines(rows, "_row"), "_row").where(F.col("text").rlike(r"[0-9A-Za-z]|[^\x00-\x7F]"))
+    return left.select(docs.columns).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each class of near-duplicates."""
-    first = near_duplicates.near_duplicate_classes(docs).where("doc_id = class_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    rows = _with_row_keys(docs)
+    first = near_duplicates.near_duplicate_classes(rows, "_row").where("_row = class_id").select("_row")
+    return rows.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -23,3 +23,15 @@ def test_no_documents_and_odd_rows(spark):
         for _, stage in corpus_pipeline.STAGES:
             table = cut_lineage(stage(spark, table, folder))
     assert table.count() > 0
+
+
+def test_rows_without_id_or_with_a_repeated_one_are_documents_of_their_own(spark):
+    """The texts are made up for the test."""
+    a, b, c, d = (" ".join(f"{name}{i}" for i in range(30)) for name in ("red", "blue", "green", "grey"))
+    rows = [(None, a), (None, b), (1, c), (1, c), (2, d + "\n---"), (2, "short\n" + a), (3, d + "\n---")]
+    docs = spark.createDataFrame([(i, text, len(text)) for i, text in rows], "doc_id bigint, text string, n_chars bigint")
+    classes = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    assert sorted(r.text for r in classes.collect()) == sorted([a, b, c, d + "\n---"])
+    lines = corpus_pipeline.remove_repeated_lines(spark, docs, "")
+    assert lines.columns == docs.columns
+    assert sorted(r.text for r in lines.collect()) == sorted([a, b, c, d + "\n---", "short"])
