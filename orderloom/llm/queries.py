@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from orderloom.llm import contamination, hash_ring, host_rules, license_scan, line_dedup, near_duplicates, sequence_packing, token_counts, url_templates
+from orderloom.llm import (centroid_clusters, contamination, hash_ring, host_rules, lexical_search, license_scan, line_dedup,
+                           near_duplicates, repeated_passages, sequence_packing, token_counts, url_templates)
 
 #: Verdicts for whole domains or parts of them, which come before what is learnt from labels.
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
@@ -95,3 +96,22 @@ def document_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("line", "of_doc", "of_line"))).alias("repeated"))
     return docs.select("doc_id").join(repeated, "doc_id", "left").select(
         "doc_id", F.coalesce(F.size("repeated"), F.lit(0)).alias("n_repeated"), "repeated")
+
+
+def document_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how many words an earlier document's passages cover, and a checksum of the words left."""
+    found = repeated_passages.without_repeated_passages(_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def benchmark_searches(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that share most with each benchmark item."""
+    return lexical_search.best_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark")).select(
+        "item_id", F.col("rank").cast("int").alias("rank"), "doc_id", "score")
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding, with a checksum of its centroid."""
+    centroid = F.array_join(F.transform("centroid", lambda x: x.cast("string")), ",")
+    return centroid_clusters.cluster_vectors(_table(spark, folder, "embeddings").select("vec_id", "embedding")).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(centroid, 256).alias("centroid_sha256"))
