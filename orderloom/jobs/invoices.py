@@ -158,3 +158,22 @@ def order_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = nested_documents(headers, lines, "order_id", "order_line_id")
     return docs.join(headers.select("order_id", F.col("order_date").cast("timestamp_ntz").alias("date")), "order_id") \
         .select(F.col("order_id").alias("id"), "date", "value")
+
+
+def delivery_punctuality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per delivery method and invoice month, how many invoices were delivered by the date promised for their order.
+
+    Every invoice counts once, in exactly one of ``undelivered``, ``on_time``,
+    ``late`` and ``no_promise`` (no known order, or none with a date).
+    """
+    invoices = read_table(spark, source_dir, "invoices").select(
+        "delivery_method_id", F.trunc("invoice_date", "month").alias("invoice_month"), "order_id",
+        F.to_date("confirmed_delivery_time").alias("delivered"))
+    promises = order_headers(spark, source_dir, "expected_delivery_date")
+    delivered, promised = F.col("delivered"), F.col("expected_delivery_date")
+    return invoices.join(promises, "order_id", "left").groupBy("delivery_method_id", "invoice_month").agg(
+        F.count(F.lit(1)).alias("invoices"),
+        F.count_if(delivered.isNull()).alias("undelivered"),
+        F.count_if(delivered <= promised).alias("on_time"),
+        F.count_if(delivered > promised).alias("late"),
+        F.count_if(delivered.isNotNull() & promised.isNull()).alias("no_promise"))

@@ -12,10 +12,10 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from orderloom.operators.totals import line_amount, order_totals, out_of_int_range
+from orderloom.operators.totals import changed_totals, line_amount, order_totals, out_of_int_range
 from orderloom.plans import loads
 from orderloom.plans.warehouse import Warehouse
-from orderloom.session import run_id
+from orderloom.session import cut_lineage, run_id
 from orderloom.sources.extracts import (ORDER_HEADER_COLUMNS, ORDER_LINE_COLUMNS, order_headers,
                                         order_lines, read_table)
 
@@ -30,17 +30,14 @@ APPEND_CALLS = ("2016-01-01", "2016-02-02", "2016-02-02", "2016-02-05")
 def _daily(spark, source_dir, day, missing, warehouse):
     wh = warehouse or Warehouse.for_run(spark, "daily-order-load")
     target = loads.daily_target(wh)
-    try:
-        loads.daily_load(spark, source_dir, target, day, missing=missing)
-    except loads.LoadError as err:
-        log.error("daily order load failed, target unchanged: %s", err)
+    loads.daily_load(spark, source_dir, target, day, missing=missing)
     return target.read().select(*loads.ORDER_TOTALS_COLUMNS)
 
 
 def daily_order_load(spark: SparkSession, source_dir: str, day: str = BUSINESS_DAYS[0],
                      warehouse: Warehouse | None = None) -> DataFrame:
     """Strict one-day load: any order without a priced line or with a total
-    outside ``int`` fails the whole day, which is then reported and not written."""
+    outside ``int`` fails the whole day; ``LoadError`` says why and nothing is written."""
     return _daily(spark, source_dir, day, "error", warehouse)
 
 
@@ -89,6 +86,35 @@ def order_totals_backfill(spark: SparkSession, source_dir: str, warehouse: Wareh
     return target.read().select(*loads.ORDER_TOTALS_COLUMNS)
 
 
+def order_target_upkeep(spark: SparkSession, source_dir: str, day: str = BUSINESS_DAYS[2],
+                        warehouse: Warehouse | None = None) -> DataFrame:
+    """Bring the whole history up to date in one target: load the days it lacks, purge those
+    before ``day``, and replace ``day`` and the seven days after it.
+
+    Purge and replacement are one unit; ``LoadError`` leaves the target as the
+    loads made it.  Repeating the refresh changes nothing.
+    """
+    wh = warehouse or Warehouse.for_run(spark, "order-target-upkeep")
+    target = loads.daily_target(wh)
+    loads.load_days(spark, source_dir, target, None, missing="error", on_existing="skip",
+                    status_table=loads.status_target(wh), run_id=run_id())
+    loads.refresh_window(spark, source_dir, target, day, overlap="replace")
+    return target.read().select(*loads.ORDER_TOTALS_COLUMNS)
+
+
+def order_total_restatement(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Orders whose total changed after their day was loaded; reloads exactly the days of these orders.
+
+    Each day is replaced whole, or kept if its new totals can't be stored.  No other
+    day of the target is touched.
+    """
+    wh = warehouse or Warehouse.for_run(spark, "order-total-restatement")
+    lines = order_lines(spark, source_dir, "order_id", "quantity", "unit_price", "last_edited_when")
+    changed = cut_lineage(changed_totals(order_headers(spark, source_dir, "order_date"), lines))
+    loads.reload_days(spark, source_dir, loads.daily_target(wh), changed)
+    return changed
+
+
 def order_load_precheck(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per order day: would a strict daily load succeed?  Writes nothing."""
     headers = order_headers(spark, source_dir, "order_date")

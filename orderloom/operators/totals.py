@@ -78,3 +78,20 @@ def int_total(missing: str = "error") -> Column:
     if missing == "zero":
         amount = F.coalesce(amount, F.lit(0).cast("decimal(38,2)"))
     return F.when(~out_of_int_range(amount), amount.cast("int"))
+
+
+def changed_totals(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Orders whose total changed after the end of their order day, by lines that arrived later.
+
+    ``loaded_total`` covers the lines edited up to the end of the day,
+    ``current_total`` all of them; null (no priced line) differs from any value.
+    Lines are summed per order and arrival day before they meet the headers.
+    """
+    arrived = F.to_date("last_edited_when").alias("arrived")
+    per_day = lines.groupBy("order_id", arrived).agg(F.sum(line_amount()).alias("amount"), F.count(F.lit(1)).alias("n"))
+    late = F.col("arrived") > F.col("order_date")
+    totals = per_day.join(headers, "order_id").groupBy("order_id", "order_date").agg(
+        F.sum(F.when(~late, F.col("amount"))).cast("decimal(38,2)").alias("loaded_total"),
+        F.sum("amount").cast("decimal(38,2)").alias("current_total"),
+        F.coalesce(F.sum(F.when(late, F.col("n"))), F.lit(0)).alias("late_lines"))
+    return totals.where(~F.col("loaded_total").eqNullSafe(F.col("current_total")))

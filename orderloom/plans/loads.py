@@ -6,12 +6,11 @@ totals are checked (an order without a priced line, or a total outside the
 days load in one pass: totals for all requested days are computed once and
 staged in the shared checkpoint folder, the per-day checks are one small
 aggregate over the staged rows, and the passing days are published together
-with dynamic partition overwrite, so each day's folder appears whole or not
-at all.
+as one new version of the target.
 
-The window refresh works on an unpartitioned target holding about one window
-of rows: survivors and new totals are written as a new snapshot and swapped
-in with one catalog statement.
+Loads, purge, window refresh and restatement all work on the same target.  It
+lists its days, so a purge only takes days off the list, and a refresh writes
+the days of its window; the files of all other days stay as they are.
 """
 
 from __future__ import annotations
@@ -23,6 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from orderloom.operators.totals import int_total, order_totals, total_problem
+from orderloom.plans.versions import VersionedTable, Versions
 from orderloom.plans.warehouse import Target, Warehouse
 from orderloom.session import cut_lineage
 from orderloom.sources.extracts import order_headers, order_lines
@@ -30,11 +30,9 @@ from orderloom.sources.extracts import order_headers, order_lines
 log = logging.getLogger(__name__)
 
 ORDER_TOTALS_COLUMNS = ["order_id", "order_date", "order_total", "customer_id"]
-# The daily target, partitioned by day so a day is published and read as a unit.
+# Kept by day, so that a day is published and read as a unit.
 DAILY_SCHEMA = ("order_id bigint NOT NULL, order_date timestamp_ntz NOT NULL, order_total int NOT NULL, "
                 "customer_id bigint NOT NULL, order_day date")
-# The window target: one unpartitioned snapshot, replaced as a whole.
-WINDOW_SCHEMA = "order_id bigint, order_date timestamp_ntz, order_total int, customer_id bigint"
 STATUS_SCHEMA = ("order_day date, status string, row_count bigint, reason string, "
                  "run_id string, recorded_at timestamp_ntz")
 
@@ -61,18 +59,15 @@ def _as_date(d) -> dt.date:
     return d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d))
 
 
-def daily_target(warehouse: Warehouse, name: str = "ods_orders") -> Target:
-    return warehouse.table(name, DAILY_SCHEMA, partition_by="order_day")
+def daily_target(warehouse: Warehouse, name: str = "ods_orders", schema: str = DAILY_SCHEMA) -> VersionedTable:
+    """The order totals table; ``schema`` may allow nulls where a target takes over older rows."""
+    return Versions(warehouse).table(name, schema, day="order_day")
 
 
 def status_target(warehouse: Warehouse, name: str = "ods_order_load_status") -> Target:
     return warehouse.table(name, STATUS_SCHEMA)
 
 
-def window_target(warehouse: Warehouse, name: str = "ods_orders_window") -> Target:
-    return warehouse.table(name, WINDOW_SCHEMA)
-
-
 def totals_for_days(spark: SparkSession, source_dir: str, days=None, between=None,
                     missing: str = "error") -> DataFrame:
     """Totals of every order on the given days, with a ``problem`` column.
@@ -131,7 +126,16 @@ def record_statuses(spark: SparkSession, target: Target, statuses, run_id: str)
     target.append(spark.createDataFrame(rows, STATUS_SCHEMA))
 
 
-def load_days(spark: SparkSession, source_dir: str, target: Target, days=None,
+def _unrecorded(target: VersionedTable, status_table: Target, days) -> list[DayStatus]:
+    """``loaded`` for published days without a final status: their load stopped before it could record one."""
+    days = set(days) - {r.order_day for r in final_statuses(status_table).select("order_day").collect()}
+    if not days:
+        return []
+    rows = target.read().where(F.col("order_day").isin(days)).groupBy("order_day").count().collect()
+    return [DayStatus(r.order_day, "loaded", r["count"]) for r in rows]
+
+
+def load_days(spark: SparkSession, source_dir: str, target: VersionedTable, days=None,
               missing: str = "error", on_existing: str = "error", status_table: Target | None = None,
               run_id: str = "") -> list[DayStatus]:
     """Load order totals for ``days`` (all days when None), each day all or nothing.
@@ -145,7 +149,7 @@ def load_days(spark: SparkSession, source_dir: str, target: Target, days=None,
     requested = None if days is None else sorted({_as_date(d) for d in days})
     present: set[dt.date] = set()
     if on_existing in ("error", "skip"):
-        present = set(target.partition_values())
+        present = target.days() - {None}
     elif on_existing != "append":
         raise ValueError(f"on_existing must be 'error', 'skip' or 'append', not {on_existing!r}")
     if present:
@@ -155,6 +159,8 @@ def load_days(spark: SparkSession, source_dir: str, target: Target, days=None,
         else:
             statuses += [DayStatus(d, kind, 0, "already loaded") for d in requested if d in present]
             requested = [d for d in requested if d not in present]
+        if on_existing == "skip" and status_table is not None:
+            record_statuses(spark, status_table, _unrecorded(target, status_table, [s.order_day for s in statuses]), run_id)
     if requested is not None and not requested:
         if status_table is not None:
             record_statuses(spark, status_table, statuses, run_id)
@@ -175,8 +181,9 @@ def load_days(spark: SparkSession, source_dir: str, target: Target, days=None,
         # one row per passing calendar day: a bounded list, broadcast
         good_days = spark.createDataFrame([(d,) for d in good], "order_day date")
         publish = staged.join(F.broadcast(good_days), "order_day", "left_semi")
-        target.publish_partitions(publish.drop("problem"), good,
-                                  mode="append" if on_existing == "append" else "overwrite")
+        change = target.versions.change()
+        change.put_days(target, publish.drop("problem"), good, keep=on_existing == "append")
+        change.publish()
     statuses += checks
     statuses.sort(key=lambda s: s.order_day)
     for s in statuses:
@@ -187,7 +194,7 @@ def load_days(spark: SparkSession, source_dir: str, target: Target, days=None,
     return statuses
 
 
-def daily_load(spark: SparkSession, source_dir: str, target: Target, day, missing: str = "error",
+def daily_load(spark: SparkSession, source_dir: str, target: VersionedTable, day, missing: str = "error",
                on_existing: str = "error") -> DayStatus:
     """Load one day; raise ``LoadError`` (nothing written) when it cannot load."""
     status = load_days(spark, source_dir, target, [day], missing=missing, on_existing=on_existing)[0]
@@ -196,50 +203,63 @@ def daily_load(spark: SparkSession, source_dir: str, target: Target, day, missin
     return status
 
 
-def refresh_window(spark: SparkSession, source_dir: str, target: Target, day, days: int = 7,
+def refresh_window(spark: SparkSession, source_dir: str, target: VersionedTable, day, days: int = 7,
                    overlap: str = "append", missing: str = "zero") -> int:
     """Purge rows before ``day`` and load totals for ``day`` .. ``day + days``, as one unit.
 
     ``overlap='append'`` keeps target rows already in the window, so they
     appear twice; ``'replace'`` drops them so
-    that refreshing twice equals refreshing once.  Rows after the window stay.
-    A delete predicate that is unknown (null date) keeps the row.  On any
-    failed check ``LoadError`` is raised and the target is unchanged.
+    that refreshing twice equals refreshing once.  Rows after the window and
+    rows without a date stay, in the files they are in.  On any failed check
+    ``LoadError`` is raised and the target is unchanged.
     """
+    if overlap not in ("append", "replace"):
+        raise ValueError(f"overlap must be 'append' or 'replace', not {overlap!r}")
     start = _as_date(day)
     end = start + dt.timedelta(days=days)
-    target.ensure()
-    current = target.read()
-    keep = ~F.coalesce(F.col("order_date") < F.lit(start).cast("timestamp_ntz"), F.lit(False))
-    if overlap == "replace":
-        in_window = F.col("order_date").between(F.lit(start).cast("timestamp_ntz"),
-                                                F.lit(end).cast("timestamp_ntz"))
-        keep = keep & ~F.coalesce(in_window, F.lit(False))
-    elif overlap != "append":
-        raise ValueError(f"overlap must be 'append' or 'replace', not {overlap!r}")
     fresh = cut_lineage(totals_for_days(spark, source_dir, between=(start, end), missing=missing))
-    bad = fresh.where(F.col("problem").isNotNull()).groupBy("problem").count().collect()
+    found = fresh.groupBy("order_day", "problem").count().collect()
+    bad = [r for r in found if r.problem]
     if bad:
-        raise LoadError("window refresh refused: " + ", ".join(f"{r['count']} {r['problem']}" for r in bad))
-    survivors = current.where(keep).select(*ORDER_TOTALS_COLUMNS)
-    target.replace(survivors.unionByName(fresh.select(*ORDER_TOTALS_COLUMNS)))
-    return fresh.count()
+        raise LoadError("window refresh refused: " + ", ".join(f"{r['count']} {r.problem} on {r.order_day}" for r in bad))
+    change = target.versions.change()
+    change.drop_days(target, lambda d: d is not None and (d < start or overlap == "replace" and d <= end))
+    change.put_days(target, fresh.drop("problem"), {r.order_day for r in found}, keep=True)
+    change.publish()
+    return sum(r["count"] for r in found)
+
+
+def purge_before(target: VersionedTable, day) -> None:
+    """Take all days before ``day`` off ``target``; rows without a date are kept."""
+    change = target.versions.change()
+    change.drop_days(target, lambda d: d is not None and d < _as_date(day))
+    change.publish()
 
 
-def purge_before(target: Target, day) -> None:
-    """Rewrite ``target`` without rows dated before ``day``; unknown dates are kept."""
-    target.delete_where(F.col("order_date") < F.lit(_as_date(day)).cast("timestamp_ntz"))
+def reload_days(spark: SparkSession, source_dir: str, target: VersionedTable, days: DataFrame,
+                missing: str = "zero") -> list[DayStatus]:
+    """Replace the totals of ``days`` (a table with ``order_date``), each day whole or not at all.
+
+    A day that fails its checks keeps the rows it had.  Other days aren't touched.
+    """
+    wanted = [r.order_date for r in days.select("order_date").distinct().collect()]
+    staged = cut_lineage(totals_for_days(spark, source_dir, days=wanted, missing=missing))
+    checks = _day_checks(staged)
+    failed = [s.order_day for s in checks if s.status == "failed"]
+    change = target.versions.change()
+    change.put_days(target, staged.where(~F.col("order_day").isin(failed)).drop("problem"),
+                    {s.order_day for s in checks} - set(failed))
+    change.publish()
+    return checks
 
 
-def resume_days(spark: SparkSession, source_dir: str, target: Target, days=None, missing: str = "error",
+def resume_days(spark: SparkSession, source_dir: str, target: VersionedTable, days=None, missing: str = "error",
                 status_table: Target | None = None, run_id: str = "") -> list[DayStatus]:
     """Restart a multi-day load: days already published are skipped, the rest load.
 
-    Progress is durable because a published day is a registered partition
-    whose folder was moved into place whole at job commit; a run stopped
-    mid-write leaves only uncommitted staging files, which readers ignore and
-    the next run supersedes.  Rerunning any number of times converges to the
-    result of one uninterrupted run.
+    A run stopped mid-write leaves only files that no version names, so readers
+    ignore them.  Rerunning any number of times converges to the result of one
+    uninterrupted run.
     """
     return load_days(spark, source_dir, target, days, missing=missing, on_existing="skip",
                      status_table=status_table, run_id=run_id)
@@ -247,7 +267,7 @@ def resume_days(spark: SparkSession, source_dir: str, target: Target, days=None,
 
 def final_statuses(status_table: Target) -> DataFrame:
     """The latest recorded status per day (a skipped day keeps its earlier outcome)."""
-    rows = status_table.read()
+    rows = status_table.ensure().read()
     decisive = rows.where(F.col("status") != "skipped")
     return decisive.groupBy("order_day").agg(
         F.max_by(F.struct("status", "row_count", "reason", "run_id"), F.struct("recorded_at", "run_id")).alias("s")

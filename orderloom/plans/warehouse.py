@@ -13,7 +13,8 @@ Parquet tables cannot be updated in place, so every change is a publish:
 * ``append``: add files to an unpartitioned table (job commit makes them
   visible together).
 
-One writer per table is assumed; there is no atomicity across tables.
+One writer per table is assumed.  Tables that must change together are kept by
+``orderloom.plans.versions``.
 """
 
 from __future__ import annotations
@@ -99,17 +100,18 @@ class Target:
     def conform(self, df: DataFrame) -> DataFrame:
         """Columns by name in table order, cast to the table's types.
 
-        A column the table has and ``df`` lacks is an error: partial inserts
-        are refused rather than filled.  Columns declared ``NOT NULL`` are
-        checked inside the writing job itself: a null raises there, the job
-        aborts and nothing is committed.
+        A column that ``df`` leaves out is filled with nulls, unless it is
+        declared ``NOT NULL``; a column that the table lacks is refused.
+        ``NOT NULL`` columns are checked inside the writing job itself: a null
+        raises there, the job aborts and nothing is committed.
         """
-        missing = [f.name for f in self.schema.fields if f.name not in df.columns]
-        if missing:
-            raise ValueError(f"{self.name}: input lacks columns {missing}")
+        missing = [f.name for f in self.schema.fields if f.name not in df.columns and not f.nullable]
+        unknown = [c for c in df.columns if c not in self.schema.names]
+        if missing or unknown:
+            raise ValueError(f"{self.name}: input lacks required columns {missing}, has unknown columns {unknown}")
         cols = []
         for f in self.schema.fields:
-            c = F.col(_quote(f.name)).cast(f.dataType)
+            c = (F.col(_quote(f.name)) if f.name in df.columns else F.lit(None)).cast(f.dataType)
             if not f.nullable:
                 c = F.coalesce(c, F.raise_error(F.lit(f"{self.name}.{f.name} is NOT NULL")).cast(f.dataType))
             cols.append(c.alias(f.name))

@@ -3,24 +3,31 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderloom.jobs import orders
 from orderloom.plans import loads
 from orderloom.plans.warehouse import Warehouse
 from orderloom.sql import reference_sql
 from tests.builders import header, line, write_orders
-from tests.oracle import assert_same_rows
+from tests.oracle import assert_same_rows, duckdb_rows
 
 SQL_JOBS = ["daily_order_load", "daily_order_load_lenient", "daily_order_load_append", "multi_date_order_load",
             "order_load_precheck", "daily_order_summary", "late_arrival_report", "order_line_orphans",
-            "order_header_dedupe", "order_line_dedupe"]
+            "order_header_dedupe", "order_line_dedupe", "order_target_upkeep", "order_total_restatement"]
 
 
 @pytest.mark.parametrize("job", SQL_JOBS)
 @pytest.mark.parametrize("where", ["small", "odd"])
 def test_job_matches_sql(spark, request, job, where):
     src = request.getfixturevalue(where)
-    assert_same_rows(getattr(orders, job)(spark, src), src, reference_sql(job))
+    try:
+        found = getattr(orders, job)(spark, src)
+    except loads.LoadError:
+        assert job in ("daily_order_load", "daily_order_load_lenient")
+        assert duckdb_rows(src, reference_sql(job))[1] == []
+    else:
+        assert_same_rows(found, src, reference_sql(job))
 
 
 def test_backfill_matches_sql(spark, small):
@@ -109,13 +116,35 @@ def test_multi_day_statuses(spark, scratch):
     assert loads.status_target(wh).read().count() == 2
 
 
+WITHOUT_DATES = "order_id bigint, order_date timestamp_ntz, order_total int, customer_id bigint, order_day date"
+
+
+def _seeded(spark, warehouse, name, rows):
+    """A target that holds ``(order_id, day or None)`` rows, null dates included."""
+    days = [None if d is None else dt.date.fromisoformat(d) for _, d in rows]
+    target = loads.daily_target(warehouse, name, WITHOUT_DATES)
+    change = target.versions.change()
+    change.put_days(target, spark.createDataFrame(
+        [(i, d and dt.datetime.combine(d, dt.time()), 1, 1, d) for (i, _), d in zip(rows, days, strict=True)], WITHOUT_DATES), days)
+    change.publish()
+    return target
+
+
+def _ids(target):
+    return sorted(r.order_id for r in target.read().collect())
+
+
+def _files(target):
+    return {r.f for r in target.read().select(F.col("order_day"), F.input_file_name().alias("f")).collect()}
+
+
 def test_window_refresh_covers_eight_days(spark, scratch):
     days = ["2016-01-09", "2016-01-10", "2016-01-17", "2016-01-18"]
     src = write_orders(spark, scratch + "/src", [header(i + 1, d) for i, d in enumerate(days)],
                        [line(i + 1, i + 1, 1, "2.00") for i in range(4)])
-    target = loads.window_target(_warehouse(spark, scratch))
+    target = loads.daily_target(_warehouse(spark, scratch))
     loads.refresh_window(spark, src, target, "2016-01-10")
-    assert sorted(r.order_id for r in target.read().collect()) == [2, 3]
+    assert _ids(target) == [2, 3]
 
 
 def test_window_refresh_append_duplicates_and_replace_is_idempotent(spark, scratch):
@@ -123,35 +152,70 @@ def test_window_refresh_append_duplicates_and_replace_is_idempotent(spark, scrat
                        [header(1, "2016-01-05"), header(2, "2016-01-10"), header(3, "2016-01-30")],
                        [line(1, 1, 1, "2.00"), line(2, 2, 1, "3.00"), line(3, 3, 1, "4.00")])
     wh = _warehouse(spark, scratch)
-    seed = spark.createDataFrame(
-        [(1, dt.datetime(2016, 1, 5), 2, 1), (2, dt.datetime(2016, 1, 10), 3, 1), (3, dt.datetime(2016, 1, 30), 4, 1),
-         (4, None, 5, 1)],
-        "order_id bigint, order_date timestamp_ntz, order_total int, customer_id bigint")
-    appended = loads.window_target(wh, "w_append")
-    appended.replace(seed)
+    seed = [(1, "2016-01-05"), (2, "2016-01-10"), (3, "2016-01-30"), (4, None)]
+    appended = _seeded(spark, wh, "w_append", seed)
     loads.refresh_window(spark, src, appended, "2016-01-10", overlap="append")
-    assert sorted(r.order_id for r in appended.read().collect()) == [2, 2, 3, 4]
-    replaced = loads.window_target(wh, "w_replace")
-    replaced.replace(seed)
+    assert _ids(appended) == [2, 2, 3, 4]
+    replaced = _seeded(spark, wh, "w_replace", seed)
+    kept = _files(replaced)
     loads.refresh_window(spark, src, replaced, "2016-01-10", overlap="replace")
-    once = sorted(tuple(r) for r in replaced.read().collect() if r.order_date is not None)
+    once = sorted(map(str, replaced.read().collect()))
+    assert kept & _files(replaced)
     loads.refresh_window(spark, src, replaced, "2016-01-10", overlap="replace")
-    twice = sorted(tuple(r) for r in replaced.read().collect() if r.order_date is not None)
-    assert once == twice and [r[0] for r in once] == [2, 3]
-    assert replaced.read().where("order_date is null").count() == 1
+    assert once == sorted(map(str, replaced.read().collect())) and _ids(replaced) == [2, 3, 4]
+    assert _ids(appended) == [2, 2, 3, 4]
 
 
-def test_purge_keeps_unknown_dates(spark, scratch):
-    wh = _warehouse(spark, scratch)
-    target = loads.window_target(wh)
-    target.replace(spark.createDataFrame(
-        [(1, dt.datetime(2016, 1, 1), 1, 1), (2, dt.datetime(2016, 2, 3), 1, 1), (3, None, 1, 1)],
-        "order_id bigint, order_date timestamp_ntz, order_total int, customer_id bigint"))
+def test_purge_keeps_unknown_dates_and_writes_no_rows(spark, scratch):
+    target = _seeded(spark, _warehouse(spark, scratch), "w", [(1, "2016-01-01"), (2, "2016-02-03"), (3, None)])
+    before = _files(target)
     loads.purge_before(target, "2016-02-03")
-    assert sorted(r.order_id for r in target.read().collect()) == [2, 3]
+    assert _ids(target) == [2, 3] and _files(target) <= before
+
 
+def test_columns_left_out_of_an_insert_are_null_unless_required(spark, scratch):
+    target = _warehouse(spark, scratch).table("t", "order_id bigint NOT NULL, order_total int, note string")
+    target.append(spark.createDataFrame([(7, 1)], "order_total int, order_id int"))
+    assert [tuple(r) for r in target.read().collect()] == [(1, 7, None)]
+    for schema in ("order_total int", "order_id bigint, other int"):
+        with pytest.raises(ValueError):
+            target.append(spark.createDataFrame([], schema))
 
-def test_positional_insert_with_missing_columns_is_refused(spark, scratch):
-    target = loads.window_target(_warehouse(spark, scratch))
-    with pytest.raises(ValueError):
-        target.append(spark.createDataFrame([(1,)], "order_id bigint"))
+
+def test_published_days_without_a_status_get_one_on_restart(spark, scratch):
+    src = write_orders(spark, scratch + "/src", [header(i, f"2016-01-0{i}") for i in (1, 2, 3)], [line(i, i, 1, "2.00") for i in (1, 2, 3)])
+    wh = _warehouse(spark, scratch)
+    target, status = loads.daily_target(wh), loads.status_target(wh)
+    days = ["2016-01-01", "2016-01-02", "2016-01-03"]
+    loads.load_days(spark, src, target, days[:2])  # published, then stopped before any status was recorded
+    for run in ("restart", "again"):
+        loads.resume_days(spark, src, target, days, status_table=status, run_id=run)
+        assert sorted((str(r.order_day), r.status, r.row_count) for r in loads.final_statuses(status).collect()) == [(d, "loaded", 1) for d in days]
+
+
+def test_upkeep_keeps_one_target_for_all_jobs(spark, scratch):
+    days = ["2016-01-01", "2016-02-03", "2016-02-10", "2016-02-11", "2016-03-01"]
+    src = write_orders(spark, scratch + "/src", [header(i, d) for i, d in enumerate(days)], [line(i, i, 1, "2.00") for i in range(4)])
+    wh = _warehouse(spark, scratch)
+    first = sorted(map(str, orders.order_target_upkeep(spark, src, warehouse=wh).collect()))
+    assert [r.split(",")[0] for r in first] == [f"Row(order_id={i}" for i in (1, 2, 3)]
+    with pytest.raises(loads.LoadError, match="refused"):
+        loads.daily_load(spark, src, loads.daily_target(wh), "2016-02-10")
+    loads.refresh_window(spark, src, loads.daily_target(wh), "2016-02-03", overlap="replace")
+    assert sorted(map(str, loads.daily_target(wh).read().drop("order_day").collect())) == first
+
+
+def test_restatement_reloads_only_changed_days(spark, scratch):
+    late = dt.datetime(2016, 1, 9)
+    headers = [header(1, "2016-01-01"), header(2, "2016-01-02"), header(3, "2016-01-03"), header(4, "2016-01-03")]
+    early = [line(i, i, 1, "2.00", edited=dt.datetime(2016, 1, i, 23, 59, 59)) for i in (1, 2, 3)]
+    wh = _warehouse(spark, scratch)
+    target = loads.daily_target(wh)
+    loads.load_days(spark, write_orders(spark, scratch + "/first", headers, early), target, missing="zero")
+    untouched = {r.order_id: r.f for r in target.read().select("order_id", F.input_file_name().alias("f")).collect()}
+    src = write_orders(spark, scratch + "/later", headers, [*early, line(5, 2, 3, None, edited=late), line(6, 4, 0, "1.00", edited=late),
+                                                           line(7, 3, 1, "0.50", edited=dt.datetime(2016, 1, 4)), line(7, 3, 1, "0.50", edited=dt.datetime(2016, 1, 4))])
+    out = {(r.order_id, str(r.loaded_total), str(r.current_total), r.late_lines) for r in orders.order_total_restatement(spark, src, warehouse=wh).collect()}
+    assert out == {(3, "2.00", "2.50", 1), (4, "None", "0.00", 1)}
+    now = {r.order_id: r.f for r in target.read().select("order_id", F.input_file_name().alias("f")).collect()}
+    assert {i for i in now if now[i] == untouched[i]} == {1, 2} and len(now) == 4
