@@ -1,12 +1,10 @@
 """Streaming quantity per order day and stock group, accepting rows up to seven days late.
 
 A line counts when its order has a header and both the line and the header
-were last edited before the order day plus eight days.  The header and line
+were last edited from midnight of the order day until eight days later.  The header and line
 streams are de-duplicated (copies share ``last_edited_when``) and joined on
 ``order_id`` with an event-time range, which lets Spark drop join state once
-the watermark has passed a row's time plus the lateness allowance.  The range
-is exact as long as rows are not last edited before their order day, which
-holds for these extracts.  Lines that arrive too late are filtered after the
+the watermark has passed a row's time plus the lateness allowance.  Lines that arrive too late are filtered after the
 join, whatever the batching.
 
 Each micro-batch's counted quantities, linked to known groups through the
@@ -38,14 +36,14 @@ def counted_lines(headers: DataFrame, lines: DataFrame, lateness_days: int = LAT
     h = headers.withColumn("h_time", event_time("last_edited_when")) \
         .withWatermark("h_time", f"{lateness_days + 1} days") \
         .dropDuplicates(["order_id", "h_time"]) \
-        .where(F.col("h_time") < F.expr(f"CAST(order_date AS TIMESTAMP) + {allowance}")) \
+        .where(F.expr(f"h_time >= CAST(order_date AS TIMESTAMP) AND h_time < CAST(order_date AS TIMESTAMP) + {allowance}")) \
         .select(F.col("order_id").alias("h_order_id"), "order_date", "h_time")
     l = lines.withColumn("l_time", event_time("last_edited_when")) \
         .withWatermark("l_time", f"{lateness_days + 1} days") \
         .dropDuplicates(["order_line_id", "l_time"]) \
         .select("order_id", "stock_item_id", "quantity", "l_time")
     cond = (F.col("order_id") == F.col("h_order_id")) & \
-        (F.col("l_time") < F.expr(f"CAST(order_date AS TIMESTAMP) + {allowance}")) & \
+        F.expr(f"l_time >= CAST(order_date AS TIMESTAMP) AND l_time < CAST(order_date AS TIMESTAMP) + {allowance}") & \
         (F.col("l_time") >= F.expr(f"h_time - {allowance}")) & \
         (F.col("l_time") <= F.expr(f"h_time + {allowance}"))
     return l.join(h, cond, "inner").select("order_date", "stock_item_id", "quantity")

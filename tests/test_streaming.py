@@ -4,7 +4,7 @@ import datetime as dt
 import json
 
 from orderloom.plans.warehouse import Warehouse
-from orderloom.streaming import feed_ingest, group_quantity, invoice_documents, order_totals
+from orderloom.streaming import feed_ingest, group_quantity, invoice_documents, order_totals, timely_order_totals
 from orderloom.streaming.sinks import CurrentRows
 from tests.builders import HEADER_SCHEMA, LINE_SCHEMA, header, line
 
@@ -127,3 +127,26 @@ def test_a_large_partition_is_written_by_several_tasks(spark, scratch):
     finally:
         spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     assert len(target.read().inputFiles()) > 1
+
+
+def test_timely_totals_drop_late_rows_whatever_the_batches_and_forget_old_orders(spark, scratch):
+    def at(day, hour=0):
+        return dt.datetime(2016, 1, 1) + dt.timedelta(days=day, hours=hour)
+
+    days = [str((dt.date(2016, 1, 1) + dt.timedelta(days=7 * i))) for i in range(6)]
+    headers = [header(i, d, edited=at(7 * i, 9)) for i, d in enumerate(days)]
+    headers += [header(90, "2016-01-01", edited=at(8)), header(91, "2016-01-20", edited=at(18, 23)), header(92, "2016-01-01", edited=at(7, 23))]
+    lines = [line(10 * i + k, i, k, "1.50", edited=at(7 * i + late, 10)) for i in range(6) for k, late in enumerate((0, 1, 7, 8, 20))]
+    lines += [line(10, 1, 0, "1.50", edited=at(7, 10)), line(900, 90, 1, "1.00", edited=at(1)), line(920, 92, 1, None, edited=at(0)), line(930, 93, 1, "1.00", edited=at(2))]
+    expected = {i: (3, 4.5) for i in range(6)} | {92: (1, None)}
+    for files in (1, 7):
+        wh, folder = _warehouse(spark, scratch, f"timely{files}"), f"{scratch}/{files}"
+        for rows, schema, name in ((headers, HEADER_SCHEMA, "h"), (lines, LINE_SCHEMA, "l")):
+            rows = sorted(rows, key=lambda r: r[-1])
+            size = -(-len(rows) // files)
+            for start in range(0, len(rows), size):
+                _land(spark, rows[start:start + size], schema, f"{folder}/{name}")
+        query = timely_order_totals.start(spark, f"{folder}/h", f"{folder}/l", wh, f"{folder}/ckpt", files_per_trigger=1)
+        query.awaitTermination()
+        assert {r.order_id: (r.line_count, r.order_total) for r in timely_order_totals.result(wh).collect()} == expected
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 3
