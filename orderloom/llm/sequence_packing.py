@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from orderloom.llm.word_tokens import ID_BYTES, word_encoder
+from orderloom.llm.word_tokens import ID_BYTES, TokenIds, word_encoder
 from orderloom.llm.words import text_groups
 
 SEQUENCE_LENGTH = 2048
@@ -26,14 +26,22 @@ END_ID = 0
 #: Documents and bytes of text whose pieces one partition packs and holds in memory.
 DOCUMENTS_PER_PARTITION = 40_000
 BYTES_PER_PARTITION = 64_000_000
-_PIECES = pa.list_(pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())]))
 
 
-def cut_ids(ids: bytes, size: int) -> list[dict]:
-    """Packed ids as pieces of ``size`` tokens, the last one possibly shorter."""
-    step = size * ID_BYTES
-    return [{"piece": k, "start": k * size, "length": len(part) // ID_BYTES, "ids": part}
-            for k, part in enumerate(ids[at:at + step] for at in range(0, len(ids), step))]
+def cut_ids(tokens: TokenIds, size: int) -> tuple[np.ndarray, dict[str, pa.Array]]:
+    """Texts as pieces of ``size`` tokens, the last one possibly shorter: each piece's text and its columns.
+
+    ``END_ID`` is put after each text.
+    """
+    ids = np.insert(tokens.ids, tokens.first[1:], END_ID).astype("<u4", copy=False)
+    lengths = np.diff(tokens.first) + 1
+    pieces = -(-lengths // size)
+    text = np.repeat(np.arange(len(pieces)), pieces)
+    piece = np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    length = np.minimum(size, lengths[text] - piece * size)
+    offsets = np.append(0, np.cumsum(length * ID_BYTES)).astype(np.int32)
+    packed = pa.Array.from_buffers(pa.binary(), len(text), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
+    return text, {"piece": pa.array(piece.astype(np.int32)), "start": pa.array(piece * size), "length": pa.array(length), "ids": packed}
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, text: str = "text", size: int = SEQUENCE_LENGTH) -> DataFrame:
@@ -42,16 +50,25 @@ def token_pieces(docs: DataFrame, tokenizer: str, text: str = "text", size: int
     A document is its tokens and then ``END_ID``; only documents of more than
     ``size`` tokens are cut.  ``ids`` holds little-endian unsigned 32-bit
     numbers.  A null text counts as empty and gives a piece of one token.
+    Repeated rows give pieces each; given columns of the four names are replaced.
     """
-    end = END_ID.to_bytes(ID_BYTES, "little")
+    added = "piece int, start bigint, length bigint, ids binary"
+    rest = docs.select(*(F.col(f"`{c}`") for c in docs.columns if c not in {text, "piece", "start", "length", "ids"}))
 
-    def pieces(texts: pa.Array) -> pa.Array:
-        encoder = word_encoder(tokenizer)
-        return pa.array((cut_ids(ids + end, size) for group in text_groups(texts) for ids in encoder.encode(group)), _PIECES)
+    names = rest.columns
 
-    kind = "array<struct<piece:int,start:bigint,length:bigint,ids:binary>>"
-    keep = [F.col(f"`{c}`") for c in docs.columns if c not in {text, "piece", "start", "length", "ids"}]
-    return docs.select(*keep, F.inline(F.arrow_udf(pieces, kind)(F.col(text))))
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = word_encoder(tokenizer)
+        for batch in batches:
+            row = 0
+            for group in text_groups(batch.column(0)):
+                owner, columns = cut_ids(encoder.encode(group), size)
+                others = [batch.column(k).take(pa.array(owner + row)) for k in range(1, batch.num_columns)]
+                yield pa.RecordBatch.from_arrays([*others, *columns.values()], [*names, *columns])
+                row += len(group)
+
+    schema = T.StructType([*rest.schema.fields, *T.StructType.fromDDL(added).fields])
+    return docs.select(F.col(f"`{text}`"), *(F.col(f"`{c}`") for c in names)).mapInArrow(pieces, schema)
 
 
 def packing_partitions(docs: DataFrame, text: str = "text") -> int:

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from orderloom.llm.word_tokens import ID_BYTES, word_encoder
+from orderloom.llm.word_tokens import word_encoder
 
 #: Bytes of text that are encoded at once.
 BATCH_BYTES = 4_000_000
@@ -39,8 +39,8 @@ def count_tokens(texts: pa.Array, tokenizer: str, batch_bytes: int = BATCH_BYTES
     batch, owners, size = [], [], 0
 
     def flush() -> None:
-        for owner, ids in zip(owners, encoder.encode(batch), strict=True):
-            counts[owner] += len(ids) // ID_BYTES
+        for owner, n in zip(owners, encoder.count(batch).tolist(), strict=True):
+            counts[owner] += n
 
     for row, value in enumerate(texts.cast(pa.large_binary())):
         for piece in safe_pieces(value.as_py() or b"", batch_bytes):

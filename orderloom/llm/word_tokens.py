@@ -2,27 +2,37 @@
 
 Tokenizers that drop white space give a text the ids of its words, one word
 after the other.  Corpora repeat their words, so each worker encodes only words
-that it hasn't met lately, in batches, and looks the others up.
+that it hasn't met lately, in batches, and copies the ids of the others.  Words are
+told apart by 64-bit hashes and laid out with array operations.
 """
 
 from __future__ import annotations
 
 import os
+from array import array
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Words that a worker remembers; beyond that it forgets all and starts anew.
-MAX_WORDS = 1_000_000
-#: Longer words (in bytes) are encoded each time, so that the words kept take a bounded space.
-LONG_WORD = 100
+from orderloom.llm.words import WHITE_SPACE, split_words
+
+#: Ids that a worker remembers; beyond that it forgets all words and starts anew.
+MAX_IDS = 3_000_000
 #: Ids are little-endian unsigned 32-bit numbers.
 ID_BYTES = 4
 
 
+class TokenIds(NamedTuple):
+    """Ids of some texts; those of text ``i`` are ``ids[first[i]:first[i + 1]]``."""
+
+    ids: np.ndarray
+    first: np.ndarray
+
+
 class WordEncoder:
-    """Encodes UTF-8 texts to packed ids, without special tokens added at either end.
+    """Encodes UTF-8 texts without special tokens added at either end.
 
     Strings of special tokens inside a text are handled as the tokenizer's
     default does.  Raises ValueError for a tokenizer that white space affects.
@@ -33,28 +43,49 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        one, two, both = self._ids([b"One,", b"two", b" One,\n\t two\r\v\f"])
+        one, two, both = self._encode([b"One,", b"two", b" One,\n\t two\r\v\f"])
         if one + two != both:
             raise ValueError(f"{path}: tokens depend on white space, so words can't be encoded alone")
-        self._known: dict[bytes, bytes] = {}
-
-    def _ids(self, words: list[bytes]) -> list[bytes]:
-        encoded = self._tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in encoded]
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The packed ids of each text."""
-        split = [text.split() for text in texts]
-        words = set().union(*split)
-        if len(self._known) + len(words) > MAX_WORDS:
-            self._known = {}
-        new = [word for word in words if word not in self._known]
-        self._known.update(zip(new, self._ids(new), strict=True))
-        ids = [b"".join(map(self._known.__getitem__, x)) for x in split]
-        for word in new:
-            if len(word) > LONG_WORD:
-                del self._known[word]
-        return ids
+        self._forget()
+
+    def _forget(self) -> None:
+        self._numbers: dict[int, int] = {}
+        self._ids, self._ends = array("I"), array("q", [0])
+
+    def _encode(self, words: list[bytes]) -> list[list[int]]:
+        return [x.ids for x in self._tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)]
+
+    def _words(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of all words, to look their ids up by, and where each text's words begin."""
+        words = split_words(texts, WHITE_SPACE)
+        hashes, at, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
+        if len(self._ids) > MAX_IDS:
+            self._forget()
+        known, keys = self._numbers, hashes.tolist()
+        new = [k for k, key in enumerate(keys) if key not in known]
+        data = words.data.data
+        for start in range(0, len(new), 10_000):
+            part = new[start:start + 10_000]
+            for k, ids in zip(part, self._encode([bytes(data[words.starts[at[k]]:words.ends[at[k]]]) for k in part]), strict=True):
+                known[keys[k]] = len(self._ends) - 1
+                self._ids.extend(ids)
+                self._ends.append(len(self._ids))
+        return np.fromiter(map(known.__getitem__, keys), np.int64, len(keys))[inverse], words.first
+
+    def count(self, texts: list[bytes]) -> np.ndarray:
+        """The number of tokens of each text."""
+        words, first = self._words(texts)
+        sums = np.append(0, np.cumsum(np.diff(np.array(self._ends))[words]))
+        return np.diff(sums[first])
+
+    def encode(self, texts: list[bytes]) -> TokenIds:
+        words, first = self._words(texts)
+        ends = np.array(self._ends)
+        starts, lengths = ends[words], np.diff(ends)[words]
+        sums = np.append(0, np.cumsum(lengths))
+        places = np.repeat(starts - sums[:-1], lengths)
+        places += np.arange(len(places))
+        return TokenIds(np.array(self._ids, np.uint32)[places], sums[first])
 
 
 @lru_cache(maxsize=2)
