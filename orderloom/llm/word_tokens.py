@@ -46,6 +46,9 @@ class WordEncoder:
         one, two, both = self._encode([b"One,", b"two", b" One,\n\t two\r\v\f"])
         if one + two != both:
             raise ValueError(f"{path}: tokens depend on white space, so words can't be encoded alone")
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._ends_word = np.zeros(self._tokenizer.get_vocab_size() + 1, bool)
+        self._ends_word[[k for token, k in self._tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]] = True
         self._forget()
 
     def _forget(self) -> None:
@@ -55,6 +58,21 @@ class WordEncoder:
     def _encode(self, words: list[bytes]) -> list[list[int]]:
         return [x.ids for x in self._tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)]
 
+    def _learn(self, keys: list[int], words: list[bytes], one_end: bool) -> None:
+        """Encode words and remember their ids by ``keys``; ``one_end``: each word has one end mark, if the tokenizer sets any."""
+        for start in range(0, len(words), 1000):
+            run = words[start:start + 1000]
+            ids, ends = [], np.zeros(0, np.int64)
+            if one_end and self._ends_word.any():  # many words in one text take half the time
+                (ids,) = self._encode([b" ".join(run)])
+                ends = np.flatnonzero(self._ends_word[ids]) + 1
+            if len(ends) != len(run):
+                each = self._encode(run)
+                ids, ends = [x for word in each for x in word], np.cumsum([len(word) for word in each])
+            self._numbers.update(zip(keys[start:start + 1000], range(len(self._ends) - 1, len(self._ends) - 1 + len(run))))
+            self._ends.extend((ends + len(self._ids)).tolist())
+            self._ids.extend(ids)
+
     def _words(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of all words, to look their ids up by, and where each text's words begin."""
         words = split_words(texts, WHITE_SPACE)
@@ -62,14 +80,13 @@ class WordEncoder:
         if len(self._ids) > MAX_IDS:
             self._forget()
         known, keys = self._numbers, hashes.tolist()
-        new = [k for k, key in enumerate(keys) if key not in known]
         data = words.data.data
-        for start in range(0, len(new), 10_000):
-            part = new[start:start + 10_000]
-            for k, ids in zip(part, self._encode([bytes(data[words.starts[at[k]]:words.ends[at[k]]]) for k in part]), strict=True):
-                known[keys[k]] = len(self._ends) - 1
-                self._ids.extend(ids)
-                self._ends.append(len(self._ids))
+        new = [(key, bytes(data[words.starts[k]:words.ends[k]])) for key, k in zip(keys, at.tolist(), strict=True) if key not in known]
+        # words of letters only are never taken apart, so each has one end
+        letters = [word.isalpha() or word.decode("utf-8", "replace").isalpha() for _, word in new]
+        for kind in (True, False):
+            some = [x for x, only in zip(new, letters, strict=True) if only == kind]
+            self._learn([key for key, _ in some], [word for _, word in some], one_end=kind)
         return np.fromiter(map(known.__getitem__, keys), np.int64, len(keys))[inverse], words.first
 
     def count(self, texts: list[bytes]) -> np.ndarray:
