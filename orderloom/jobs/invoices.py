@@ -94,6 +94,11 @@ def customer_delivery_invoice_load(spark: SparkSession, source_dir: str, custome
     return _load_delivery_rows(spark, source_dir, warehouse, "customer-delivery-invoice-load", invoice_days=days)
 
 
+def all_delivery_rows(spark: SparkSession, source_dir: str, warehouse: Warehouse) -> DataFrame:
+    """The rows of the delivery load for every invoice day, in one pass."""
+    return lines_through_json(_day_lines(spark, source_dir, None), f"{warehouse.root}/documents/all-days-{run_id()}")
+
+
 def invoice_document_rows(invoices: DataFrame, lines: DataFrame) -> DataFrame:
     """``(id, date, value)``: one JSON document per invoice with its ordered lines."""
     docs = nested_documents(invoices, lines, "invoice_id", "invoice_line_id")

@@ -39,3 +39,43 @@ def lead_time_peak_demand(spark: SparkSession, source_dir: str) -> DataFrame:
     return items.join(peaks, ["stock_item_id", "lead_days"], "left").select(
         "stock_item_id", "lead_time_days", F.coalesce(-F.col("peak.below"), F.lit(0)).cast("bigint").alias("peak_quantity"),
         F.col("peak.day").alias("peak_date"))
+
+
+def items_ordered_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every pair of stock items that an order holds together, and how much more often than chance (``lift``).
+
+    Pairs are formed within one order only, from its distinct items, and counted
+    before they are shuffled.
+    """
+    baskets = headered_lines(spark, source_dir, ["stock_item_id"], []).select("order_id", F.col("stock_item_id").alias("item")).distinct()
+    counts = baskets.groupBy("item").agg(F.count("*").alias("orders"))
+    total = baskets.select("order_id").distinct().count()
+    other = baskets.withColumnRenamed("item", "item_b")
+    pairs = (baskets.withColumnRenamed("item", "item_a").join(other, "order_id").where("item_a < item_b")
+             .groupBy("item_a", "item_b").agg(F.count("*").alias("orders_both")))
+    for side in ("a", "b"):
+        pairs = pairs.join(counts.select(F.col("item").alias(f"item_{side}"), F.col("orders").alias(f"orders_{side}")), f"item_{side}")
+    lift = (F.col("orders_both") * total).cast("double") / (F.col("orders_a") * F.col("orders_b")).cast("double")
+    return pairs.select("item_a", "item_b", "orders_a", "orders_b", "orders_both", lift.alias("lift"))
+
+
+def item_demand_forecast(spark: SparkSession, source_dir: str, first_month: str = "2018-01-01", months: int = 6,
+                         history: int = 12) -> DataFrame:
+    """Monthly quantity of each stock item for the months from ``first_month`` on, from orders before it.
+
+    The forecast is the median of the item's last ``history`` months, months without
+    orders included.  Half the months lie above and half below it, which makes it
+    the value with the smallest absolute error, and one very large order can't move it.
+    """
+    start = F.lit(first_month).cast("date")
+    recent = headered_lines(spark, source_dir, ["stock_item_id", "quantity"], ["order_date"],
+                            header_where=(F.col("order_date") < start) & (F.col("order_date") >= F.add_months(start, -history)))
+    monthly = recent.groupBy("stock_item_id", F.trunc("order_date", "month").alias("month")).agg(F.sum("quantity").alias("quantity"))
+    per_item = monthly.groupBy("stock_item_id").agg(F.collect_list("quantity").alias("q"))
+    ordered = F.array_sort(F.concat("q", F.array_repeat(F.lit(0).cast("bigint"), history - F.size("q"))))
+    median = (F.element_at(ordered, (history + 1) // 2) + F.element_at(ordered, history // 2 + 1)) / F.lit(2.0)
+    forecast = per_item.select("stock_item_id", F.greatest(median, F.lit(0.0)).alias("forecast_quantity"))
+    items = read_table(spark, source_dir, "stock_items").select("stock_item_id")
+    ahead = F.explode(F.sequence(start, F.add_months(start, months - 1), F.expr("interval 1 month")))
+    return items.join(forecast, "stock_item_id", "left").select(
+        "stock_item_id", ahead.alias("forecast_month"), F.coalesce("forecast_quantity", F.lit(0.0)).alias("forecast_quantity"))

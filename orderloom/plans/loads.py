@@ -117,6 +117,14 @@ def _day_checks(staged: DataFrame) -> list[DayStatus]:
     return out
 
 
+def storable_days(spark: SparkSession, source_dir: str) -> tuple[DataFrame, list[dt.date]]:
+    """Strict totals of the whole history without the days that have a problem, and the days that are left."""
+    staged = cut_lineage(totals_for_days(spark, source_dir))
+    checks = _day_checks(staged)
+    failed = [s.order_day for s in checks if s.status == "failed"]
+    return staged.where(~F.col("order_day").isin(failed)).drop("problem"), [s.order_day for s in checks if s.status == "loaded"]
+
+
 def record_statuses(spark: SparkSession, target: Target, statuses, run_id: str) -> None:
     """Append one row per day to the load status table."""
     if not statuses:

@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from orderloom.jobs import feed, migration
+from orderloom.jobs import feed, migration, suppliers
 from orderloom.plans.versions import Versions
 from orderloom.plans.warehouse import Warehouse
 from orderloom.sources.extracts import read_table
@@ -106,3 +106,17 @@ def test_feed_equals_a_merge_record_by_record(spark, request, where):
     assert sorted(map(str, expected)) == sorted(str(r) for r in out if r[0] <= largest)
     assert sorted(map(str, (o for k, o in last.items() if k not in matches))) == sorted(str(r[1:]) for r in out if r[0] > largest)
     assert len({r[0] for r in out if r[0] > largest}) == len(out) - len(items)
+
+
+def test_terms_last_until_they_change(spark, source):
+    def offer(day, price, name="Kettle", lead=3):
+        return record(name, 5, price, OrderDate=day, LeadTimeDays=lead)
+
+    receive(spark, source, [
+        (1, 0, [offer("2016-01-05", "2.00"), offer("2016-01-01", "1.00", " KETTLE"), offer("2016-01-03", "1.0"), offer("2016-01-04", "9.00")]),
+        (2, 3, [offer("2016-01-04", "1.00"), offer("2016-01-09", None), offer("2016-01-10", None, lead=None), offer("2016-02-01", "2.00"), offer(None, "5.00")]),
+    ])
+    out = sorted((str(r.valid_from), str(r.valid_to), r.stock_item_name, str(r.unit_price), r.lead_time_days) for r in suppliers.supplier_terms_history(spark, source).collect())
+    assert out == [("2016-01-01", "2016-01-04", "KETTLE", "1.00", 3), ("2016-01-05", "2016-01-08", "Kettle", "2.00", 3),
+                   ("2016-01-09", "2016-01-09", "Kettle", "None", 3), ("2016-01-10", "2016-01-31", "Kettle", "None", None),
+                   ("2016-02-01", "None", "Kettle", "2.00", 3)]

@@ -2,14 +2,19 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from orderloom.jobs import invoices, replenishment
+from orderloom.jobs import deliveries, invoices, release, replenishment
+from orderloom.plans.versions import Versions
+from orderloom.plans.warehouse import Warehouse
+from orderloom.sources.extracts import headered_lines, read_table
 from orderloom.sql import reference_sql
 from tests.oracle import assert_same_rows
 
 
 @pytest.mark.parametrize("where", ["small", "odd"])
-@pytest.mark.parametrize("job", [replenishment.lead_time_peak_demand, invoices.delivery_punctuality])
+@pytest.mark.parametrize("job", [replenishment.lead_time_peak_demand, replenishment.items_ordered_together, invoices.delivery_punctuality,
+                                 deliveries.undelivered_order_backlog, release.reporting_release])
 def test_job_matches_sql(spark, request, job, where):
     src = request.getfixturevalue(where)
     assert_same_rows(job(spark, src), src, reference_sql(job.__name__))
@@ -23,3 +28,26 @@ def test_demand_equals_a_sum_over_each_window(spark):
                                       spark.createDataFrame(list(lead.items()), "stock_item_id int, lead_days int")).collect()
     expected = {(i, d): sum(q for (j, e), q in daily.items() if j == i and 0 <= (d - e).days < lead[i]) for i, d in daily}
     assert {(r.stock_item_id, r.day): r.demand for r in out} == expected
+
+
+def test_forecast_beats_last_year_and_ignores_later_orders(spark, medium, scratch):
+    forecast = {(r.stock_item_id, r.forecast_month): r.forecast_quantity for r in replenishment.item_demand_forecast(spark, medium).collect()}
+    lines = headered_lines(spark, medium, ["stock_item_id", "quantity"], ["order_date"])
+    demand = {(r.stock_item_id, r.month): r.q for r in lines.groupBy("stock_item_id", F.trunc("order_date", "month").alias("month")).agg(F.sum("quantity").alias("q")).collect()}
+    error = lambda guess: sum(abs(guess(item, month) - demand.get((item, month), 0)) for item, month in forecast)
+    assert error(lambda i, m: forecast[i, m]) <= error(lambda i, m: demand.get((i, m.replace(year=2017)), 0))
+    for name, where in (("order_headers", "order_date < '2018-01-01'"), ("order_lines", "true"), ("stock_items", "true")):
+        read_table(spark, medium, name).where(where).write.parquet(f"{scratch}/{name}.parquet")
+    assert forecast == {(r.stock_item_id, r.forecast_month): r.forecast_quantity for r in replenishment.item_demand_forecast(spark, scratch).collect()}
+
+
+def test_a_release_that_fails_keeps_the_earlier_one(spark, small, scratch, monkeypatch):
+    warehouse = Warehouse(spark, scratch + "/wh", "release_" + scratch.rsplit("-", 1)[-1])
+    first = sorted(map(str, release.reporting_release(spark, small, warehouse=warehouse).collect()))
+    version = Versions(warehouse).current.read().collect()
+    with monkeypatch.context() as m:
+        m.setattr(release, "all_delivery_rows", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            release.reporting_release(spark, small, warehouse=warehouse)
+    assert sorted(Versions(warehouse).current.read().collect(), key=str) == sorted(version, key=str)
+    assert sorted(map(str, release.reporting_release(spark, small, warehouse=warehouse).collect())) == first
