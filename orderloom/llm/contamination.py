@@ -11,6 +11,7 @@ the original text that they cover.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -18,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from orderloom.llm.words import LOWER_ASCII, NOT_ALPHANUMERIC
+from orderloom.session import cut_lineage
 
 WINDOW = 10
 #: Characters of item texts in one automaton (some 100 bytes of memory each).  More items take more passes.
@@ -86,13 +88,14 @@ def find_items(texts: pa.Array, items: tuple[tuple[str | None, str], ...]) -> li
     return rows
 
 
-def _blocks(benchmark: DataFrame, item: str, text: str) -> list[tuple[tuple[str | None, str], ...]]:
-    """The items in blocks that each fit one automaton; at least one block."""
+def _blocks(benchmark: DataFrame, item: str, text: str) -> Iterator[tuple[tuple[str | None, str], ...]]:
+    """The items in blocks that each fit one automaton, one collected at a time; at least one block."""
     items = benchmark.select(F.col(item).cast("string").alias("item"), F.col(text).alias("text")).where("text is not null")
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     n = 1 + 2 * size // MAX_ITEM_CHARS if size > MAX_ITEM_CHARS else 1
-    parts = (items.where(F.pmod(F.xxhash64("item", "text"), F.lit(n)) == k) for k in range(n))
-    return [tuple(sorted(((r.item, r.text) for r in part.distinct().collect()), key=str)) for part in parts]
+    for k in range(n):
+        part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(n)) == k)
+        yield tuple(sorted(((r.item, r.text) for r in part.distinct().collect()), key=str))
 
 
 def _search(items: tuple[tuple[str | None, str], ...]):
@@ -116,6 +119,8 @@ def with_findings(docs: DataFrame, benchmark: DataFrame, text: str = "text",
     out = docs.drop("n_words", "findings", "n_hit", "found_items")
     searches = []
     for k, items in enumerate(_blocks(benchmark, item, item_text)):
+        if searches:  # finish one block before the next, so that workers and plan hold one automaton at a time
+            out = cut_lineage(out)
         out = out.withColumn(f"_search_{k}", _search(items)(F.col(text)))
         searches.append(f"_search_{k}")
     hit = F.aggregate(

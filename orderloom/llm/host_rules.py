@@ -3,16 +3,16 @@
 Every document is measured against rules on its length, repetition, symbols and
 repeated lines.  Failures are counted per host, and each host's failure rate is
 shrunk towards the rate of all hosts with a beta prior fitted to the hosts
-themselves, so that a host with few documents isn't judged by chance.  Hosts
-whose shrunk rate is high are watched: the rules are twice as strict for their
-documents.  A clean document on a watched host stays.
+themselves, so that a host with few documents isn't judged by chance.  The higher
+a host's shrunk rate lies above that of all, the lower are the limits for its
+documents, down to half.  A clean document on a poor host stays.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from orderloom.functions.broadcast import bounded_broadcast
 from orderloom.llm.words import WHITE_SPACE, byte_set, split_words, text_groups, window_hashes
@@ -27,8 +27,6 @@ MAX_SYMBOLS_PER_WORD = 0.25
 MAX_REPEATED_LINES = 0.6
 MAX_STUTTERS_PER_WORD = 0.25
 MAX_MEAN_WORD_CHARS = 12.0
-#: Hosts with a higher shrunk failure rate are watched.
-WATCHED_RATE = 0.5
 
 MEASURES = pa.struct([(name, pa.int64()) for name in
                       ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_stutters")])
@@ -82,8 +80,8 @@ def measure_texts(texts: pa.Array) -> pa.Array:
     return pa.concat_arrays(parts)
 
 
-def _over(measures: str, strictness: float):
-    """Whether a document exceeds a limit of the rules beyond length and repetition."""
+def _over(measures: str, strictness: Column | float):
+    """Whether a document exceeds a limit of the rules beyond length and repetition; limits are divided by ``strictness``."""
     m = F.col(measures)
     return ((m.n_symbols * strictness > m.n_words * MAX_SYMBOLS_PER_WORD)
             | (m.n_stutters * strictness > m.n_words * MAX_STUTTERS_PER_WORD)
@@ -101,7 +99,10 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def host_verdicts(rated: DataFrame, host: str) -> DataFrame:
-    """Per host: documents, failures, shrunk failure rate and whether it is watched.
+    """Per host: documents, failures, shrunk failure rate and strictness.
+
+    Strictness grows from 1, for a host that fails no more often than the whole
+    corpus does, to 2, for one whose every document fails.
 
     The beta prior comes from the rate over all documents and the variance
     between hosts that chance doesn't explain (method of moments, hosts weighted
@@ -118,7 +119,7 @@ def host_verdicts(rated: DataFrame, host: str) -> DataFrame:
     between = s["squares"] / s["docs"] - mean ** 2 - mean * (1 - mean) / size if s["docs"] else 0.0
     weight = min(max(mean * (1 - mean) / between - 1, 1.0), size) if between > 0 else size
     return (hosts.withColumn("failure_rate", (F.col("n_failed") + mean * weight) / (F.col("n_docs") + weight))
-            .withColumn("watched", F.col("failure_rate") > WATCHED_RATE))
+            .withColumn("strictness", 1 + F.greatest(F.lit(0.0), F.col("failure_rate") - mean) / (1 - mean)))
 
 
 def apply_host_rules(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
@@ -131,7 +132,7 @@ def apply_host_rules(docs: DataFrame, text: str = "text", host: str = "source")
     """
     rated = measured(docs.drop("quality_measures", "base_failed", "host_failure_rate", "kept"), text)
     hosts = host_verdicts(rated, host).select(
-        F.col("host").alias("_host"), F.col("failure_rate").alias("host_failure_rate"), F.col("watched").alias("_watched"))
+        F.col("host").alias("_host"), F.col("failure_rate").alias("host_failure_rate"), F.col("strictness").alias("_strictness"))
     judged = rated.join(bounded_broadcast(hosts), F.col(host) == F.col("_host"), "left")
-    over = F.when(F.coalesce("_watched", F.lit(False)), _over("quality_measures", 2.0)).otherwise(_over("quality_measures", 1.0))
-    return judged.withColumn("kept", ~F.col("base_failed") & ~over).drop("_host", "_watched")
+    over = _over("quality_measures", F.coalesce("_strictness", F.lit(1.0)))
+    return judged.withColumn("kept", ~F.col("base_failed") & ~over).drop("_host", "_strictness")

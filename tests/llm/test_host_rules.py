@@ -26,7 +26,7 @@ def test_measures_equal_a_plain_count(spark):
         assert row.n_words == "kept as it is"
 
 
-def test_a_watched_host_is_judged_strictly_and_keeps_clean_documents(spark):
+def test_a_poor_host_is_judged_strictly_and_keeps_clean_documents(spark):
     clean = " ".join(f"word{i}" for i in range(60))
     marked = clean + " #" * 10
     texts = [clean, marked, *["bad"] * 200, clean, marked, *[clean] * 200]
@@ -40,7 +40,7 @@ def test_a_small_host_is_not_judged_by_chance(spark):
     texts = ["short", *[clean if i % 10 else "short" for i in range(400)]]
     rated = host_rules.measured(documents(spark, texts, source=lambda i: "tiny" if i == 0 else f"host{i % 4}"))
     hosts = {r.host: r for r in host_rules.host_verdicts(rated, "source").collect()}
-    assert hosts["tiny"].n_failed == hosts["tiny"].n_docs == 1 and not hosts["tiny"].watched
+    assert hosts["tiny"].n_failed == hosts["tiny"].n_docs == 1 and hosts["tiny"].strictness < 1.2
 
 
 def test_empty_table_and_missing_hosts(spark):
