@@ -2,6 +2,10 @@
 
 Every stage takes ``(spark, docs, folder)`` and works on all documents that the
 stage before it kept; all but the last return the columns of ``docs``.
+
+A document without text, or with nothing but white space, fails the quality rules.
+Repeated rows count as copies of each other, with or without a ``doc_id``: one of
+them stays.  An empty table gives an empty result in every stage.
 """
 
 from __future__ import annotations
@@ -28,7 +32,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
     """Take lines out that stood in an earlier document, and drop documents of which no word is left."""
     rows = _with_row_keys(docs)
     left = line_dedup.remove_lines(rows, line_dedup.repeated_lines(rows, "_row"), "_row").where(F.col("text").rlike(r"[0-9A-Za-z]|[^\x00-\x7F]"))
-    return left.select(docs.columns).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    left = left.select(docs.columns)
+    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else left
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -3,8 +3,8 @@
 Jobs that write targets or stage intermediate results need a folder every
 executor can reach.  On a cluster that is the folder named by
 ``spark.checkpoint.dir``; it is read from the session and never replaced.
-Only when it is unset (a bare local session) is a folder below the SQL
-warehouse used instead.
+Only when it is unset (a bare local session) is the folder given to
+``setCheckpointDir`` used, or one below the SQL warehouse.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 def shared_root(spark: SparkSession) -> str:
     """Folder shared by all executors, for staged tables and checkpoints."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_orderloom_shared"
     return root.rstrip("/")
