@@ -5,13 +5,13 @@ occurred before.  A sketch takes the few runs with the smallest hashes and keeps
 them in text order, so that two texts share it only if they share those runs in
 the same order.  Texts that share one of several sketches are candidates.
 
-Exact copies count once from the start.  Within a group of candidates, texts are
-aligned first with the one that shares most sketches with others, as the
-original of many edited copies does.  Only those that end up in different
-classes are compared further, with ever more texts of the group until it is
-used up.  Short bit summaries then show most pairs to be too different, so that
-a large group of texts that are alike, but not near-duplicates, takes few
-alignments.
+Exact copies count once from the start.  All texts that share a sketch meet under
+the one among them that shares most sketches with others, as the original of many
+edited copies does, and are aligned with it first.  Only those that end up in
+different classes are compared further, with ever more texts of their group until
+it is used up.  Before any text is moved, sizes and short bit summaries are
+compared, then the number of runs in common, so that a large group of texts that
+are alike, but not near-duplicates, takes few alignments.
 """
 
 from __future__ import annotations
@@ -108,6 +108,16 @@ def order_sketches(texts: pa.Array) -> pa.Array:
     return pa.array(out, _MARKS)
 
 
+def run_sets(texts: pa.Array) -> pa.Array:
+    """The labelled runs of each text as 32-bit hashes."""
+    sizes, hashes = [np.zeros(1, np.int64)], [np.zeros(0, np.int32)]
+    for group in text_groups(texts):
+        runs, first = _runs(split_words([t.translate(LOWER_ASCII) for t in group], NOT_ALPHANUMERIC))
+        sizes.append(np.diff(first))
+        hashes.append((runs >> np.uint64(32)).astype(np.uint32).view(np.int32))
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()), pa.array(np.concatenate(hashes)))
+
+
 def _increasing(places: np.ndarray) -> int:
     """Length of the longest increasing subsequence."""
     if np.all(places[1:] > places[:-1]):
@@ -184,6 +194,16 @@ def _may_align(x: str, y: str) -> Column:
     return (F.least(size_x, size_y) >= MIN_SIMILARITY * F.greatest(size_x, size_y) - 1e-6) & (differ <= most)
 
 
+def _share_enough_runs(x: str, y: str) -> Column:
+    """Whether two texts have as many runs in common as the least similarity takes, in any order (one may be lost to equal hashes)."""
+    common = F.size(F.array_intersect(f"{x}.runs", f"{y}.runs"))
+    return common + 1 >= MIN_SIMILARITY / (1 + MIN_SIMILARITY) * (F.col(f"{x}.size") + F.col(f"{y}.size"))
+
+
+def _ordered(x: Column, y: Column) -> list[Column]:
+    return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
+
+
 def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: ``key`` and ``class_id``, the smallest key of its near-duplicates.
 
@@ -202,27 +222,38 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     members = members.join(members.groupBy("sketch").agg(F.count("*").alias("n")).where("n > 1"), "sketch")
     members = cut_lineage(members.join(members.groupBy("id").agg(F.sum("n").alias("ties")), "id"))
     leaders = members.groupBy("sketch").agg(F.max(F.struct("ties", "id"))["id"].alias("leader"))
-    # the group's texts take their turns in an order that their keys' hashes give, from 0 to n
-    turn = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / (1 << 30) * F.col("n")
-    members = cut_lineage(members.join(leaders, "sketch").select("sketch", "id", "leader", turn.alias("turn")))
-    candidates = cut_lineage(rows.join(members.select("id").distinct(), "id", "left_semi"))
+    members = cut_lineage(members.join(leaders, "sketch").where("id <> leader").select("leader", "id").distinct())
 
-    pairs = members.where("id <> leader").select(F.least("leader", "id").alias("a"), F.greatest("leader", "id").alias("b")).distinct()
-    links = cut_lineage(_compare(pairs, candidates))
+    pairs = (members.join(summaries, "id").alias("x").join(summaries.alias("y"), F.col("x.leader") == F.col("y.id"))
+             .where(_may_align("x", "y")).select(*_ordered(F.col("x.id"), F.col("y.id"))).distinct())
+    links = cut_lineage(_compare(pairs, rows))
     classes = components(links)
+
+    # the others of a group take their turns in an order that their keys' hashes give, from 0 to n
+    sizes = members.groupBy("leader").agg(F.count("*").alias("n")).where("n > 1")
+    turn = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / (1 << 30) * F.col("n")
+    members = members.join(sizes, "leader").select("leader", "id", turn.alias("turn"))
+
+    def with_classes(members: DataFrame) -> DataFrame:
+        main = classes.select(F.col("id").alias("leader"), F.col("class_id").alias("main"))
+        return (members.join(classes, "id", "left").join(main, "leader", "left")
+                .withColumn("class_id", F.coalesce("class_id", "id")).withColumn("apart", F.col("class_id") != F.coalesce("main", "leader")).drop("main"))
+
+    known = with_classes(members)
+    members = cut_lineage(known.join(known.where("apart").select("leader").distinct(), "leader", "left_semi").select("leader", "id", "turn"))
+    sets = rows.join(members.select("id").distinct(), "id", "left_semi").select("id", F.arrow_udf(run_sets, "array<int>")("text").alias("runs"))
+    sets = cut_lineage(sets.join(summaries, "id"))
     last, start, end = members.agg(F.max("turn")).first()[0] or 0, 0, 16
     while start <= last:
-        known = members.join(classes, "id", "left").withColumn("class_id", F.coalesce("class_id", "id"))
-        main = known.where("id = leader").select("sketch", F.col("class_id").alias("main"))
-        apart = cut_lineage(known.join(main, "sketch").where("class_id <> main").select("sketch", "id", "class_id"))
+        known = cut_lineage(with_classes(members))
+        apart = known.where("apart")
         if apart.isEmpty():
             break
-        others = (known.where((F.col("turn") >= start) & (F.col("turn") < end)).select("sketch", "id", "class_id")
-                  .join(apart.select("sketch").distinct(), "sketch", "left_semi"))
-        pairs = cut_lineage(apart.join(summaries, "id").alias("x").join(others.join(summaries, "id").alias("y"), "sketch")
-                            .where((F.col("x.class_id") != F.col("y.class_id")) & _may_align("x", "y"))
-                            .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
-        found = cut_lineage(_compare(pairs, candidates))
+        others = known.where((F.col("turn") >= start) & (F.col("turn") < end))
+        pairs = (apart.join(sets, "id").alias("x").join(others.join(sets, "id").alias("y"), "leader")
+                 .where((F.col("x.class_id") != F.col("y.class_id")) & _may_align("x", "y") & _share_enough_runs("x", "y"))
+                 .select(*_ordered(F.col("x.id"), F.col("y.id"))).distinct())
+        found = cut_lineage(_compare(pairs, rows))
         if not found.isEmpty():
             links = links.union(found)
             classes = components(links)
