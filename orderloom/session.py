@@ -10,9 +10,14 @@ Only when it is unset (a bare local session) is the folder given to
 from __future__ import annotations
 
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: With this setting, Spark deletes shuffle files when a query ends rather than when its plan is garbage-collected.
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_staged_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_root(spark: SparkSession) -> str:
     """Folder shared by all executors, for staged tables and checkpoints."""
@@ -34,11 +39,27 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     expensive part runs once and a lost executor does not force recomputation
     from the raw extracts.  Unlike ``DataFrame.checkpoint``, which evaluates
     the plan once to count and again to save, the write evaluates it once.
+    Nothing needs the shuffle files once the table is written, so they go at once.
     """
     spark = df.sparkSession
     path = f"{shared_root(spark)}/orderloom-staging/{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    before = spark.conf.get(_FREE_SHUFFLES, "false")
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        df.write.mode("errorifexists").parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+    staged = spark.read.schema(df.schema).parquet(path)
+    _staged_folders[staged] = path
+    return staged
+
+
+def discard_staged(*tables: DataFrame) -> None:
+    """Delete tables that ``cut_lineage`` wrote in this run and that nothing reads any more."""
+    for table in tables:
+        hadoop = table.sparkSession.sparkContext._jvm.org.apache.hadoop.fs
+        path = hadoop.Path(_staged_folders.pop(table))
+        path.getFileSystem(table.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def run_id() -> str:
