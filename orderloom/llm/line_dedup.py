@@ -5,26 +5,28 @@ Lines are sets of words; two match if their Jaccard similarity is at least
 different words asks for equal sets.  Lines without any word, such as blank ones
 and rulers, are not compared.
 
-Lines with equal sets are put together first.  The others are found by an exact set-similarity join: words are ordered from rare to
-frequent, and lines that match must share one of the first few words in that
-order, have about the same size, and share it early enough.  A 64-bit summary of
-each set then shows most of the other pairs to differ in too many words.  What
-passes these filters is compared in full.
-
-Candidates of a line are tried from the earliest on, in growing numbers, and a
-line that has found its match drops out, so that a thousand variants of one line
-take a thousand comparisons and not a million.
+Lines with equal sets are put together first.  The others are found by an exact
+set-similarity join: words are ordered from rare to frequent, and lines that match
+must share one of the first few words in that order, have about the same size, and
+share it early enough.  A 128-bit summary of each set then shows most of the other
+pairs to differ in too many words.  What passes these filters is compared in full.
+
+Every match between different lines is found and counted, also those of a line
+that has an earlier match already.  The first words of all lines are dealt out in
+several rounds, so that only a part of them is on disk at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
+from orderloom.functions.broadcast import bounded_broadcast
 from orderloom.llm.words import LOWER_ASCII, NOT_ALPHANUMERIC, mix, split_words, text_groups
 from orderloom.session import cut_lineage, discard_staged
 
@@ -34,9 +36,13 @@ MIN_NEAR_WORDS = next(n for n in range(1, 1000) if n >= MIN_SIMILARITY * (n + 1)
 #: Word frequencies are counted in so many classes of words; any order gives the same matches.
 FREQUENCY_CLASSES = 1 << 16
 #: Pairs of lines whose sizes, places and summaries are compared in one step; bounds a task's memory.
-PAIRS_AT_ONCE = 1 << 19
-#: Lines are compared with so many earlier ones per word before those without a match go on to the next.
-FIRST_COMPARED = 128
+PAIRS_AT_ONCE = 1 << 18
+#: First words of lines that one task compares at a time, about.
+BUCKET_ROWS = 250_000
+#: First words are shuffled and compared in so many rounds.
+ROUNDS = 1
+#: A word that more lines may have is compared in blocks of about so many lines, each pair of blocks on its own.
+BLOCK_LINES = 1 << 18
 
 
 class Lines(NamedTuple):
@@ -93,8 +99,8 @@ def _map_texts(docs: DataFrame, schema: T.StructType | str, rows) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
-def _word_ranks(docs: DataFrame) -> np.ndarray:
-    """Rank of each class of words by the number of lines that hold one, rare first."""
+def _word_counts(docs: DataFrame) -> np.ndarray:
+    """For each class of words, the number of times that a line holds one."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(FREQUENCY_CLASSES, np.int64)
@@ -107,140 +113,174 @@ def _word_ranks(docs: DataFrame) -> np.ndarray:
     counts = np.zeros(FREQUENCY_CLASSES, np.int64)
     for row in docs.mapInArrow(count, "class bigint, n bigint").groupBy("class").agg(F.sum("n").alias("n")).collect():
         counts[row["class"]] = row["n"]
-    ranks = np.empty(FREQUENCY_CLASSES, np.uint16)
-    ranks[np.argsort(counts, kind="stable")] = np.arange(FREQUENCY_CLASSES)
-    return ranks
+    return counts
 
 
-def _line_table(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
-    """(id, line, key, size, bits, words) for each line; the last three once per set of words in a group of texts, if it may match another set.
+def _line_table(docs: DataFrame, counts: np.ndarray) -> DataFrame:
+    """(id, line, key, words) for each line; the words once per set of words in a group of texts, if it may match another set.
 
-    Words are in ascending order of rank.  Bit ``k`` of ``bits`` is set if the line has a word whose hash modulo 64 is ``k``.
+    Words are in ascending order of their class's count.
     """
+    ranks = np.empty(FREQUENCY_CLASSES, np.uint16)
+    ranks[np.argsort(counts, kind="stable")] = np.arange(FREQUENCY_CLASSES)
 
     def rows(texts: list[bytes], ids: pa.Array) -> dict[str, pa.Array | np.ndarray]:
         lines = line_sets(texts, ranks)
-        sizes = np.diff(lines.first)
-        long = np.flatnonzero(sizes >= MIN_NEAR_WORDS)
+        long = np.flatnonzero(np.diff(lines.first) >= MIN_NEAR_WORDS)
         spare = np.ones(len(lines.key), bool)
         spare[long[np.unique(lines.key[long], return_index=True)[1]]] = False
-        each = np.uint64(1) << (lines.words.view(np.uint32) % 64).astype(np.uint64)
-        bits = np.bitwise_or.reduceat(each, lines.first[:-1]) if len(each) else each
         words = pa.ListArray.from_arrays(pa.array(lines.first, pa.int32()), pa.array(lines.words))
         return {"id": ids.take(pa.array(lines.text)), "line": lines.line, "key": lines.key,
-                "size": pa.array(sizes.astype(np.int32), mask=spare), "bits": pa.array(bits.view(np.int64), mask=spare),
                 "words": words.take(pa.array(np.arange(len(spare)), mask=spare))}
 
-    schema = T.StructType([docs.schema["id"], *T.StructType.fromDDL("line bigint, key bigint, size int, bits bigint, words array<int>")])
+    schema = T.StructType([docs.schema["id"], *T.StructType.fromDDL("line bigint, key bigint, words array<int>")])
     return _map_texts(docs, schema, rows)
 
 
-def _may_match(x: dict[str, np.ndarray], y: dict[str, np.ndarray]) -> np.ndarray:
-    """Whether lines may match whose first common word is the shared one (every match has such a word)."""
-    needed = MIN_SIMILARITY / (1 + MIN_SIMILARITY) * (x["size"] + y["size"]) - 1e-9
-    ok = np.minimum(x["size"], y["size"]) >= MIN_SIMILARITY * np.maximum(x["size"], y["size"]) - 1e-9
-    ok &= np.minimum(x["size"] - x["place"], y["size"] - y["place"]) >= needed
-    ok &= x["size"] - np.bitwise_count(x["bits"] & ~y["bits"]).astype(np.int64) >= needed
-    return ok & (y["size"] - np.bitwise_count(y["bits"] & ~x["bits"]).astype(np.int64) >= needed)
-
-
-def _earlier_lines(start: int, end: int):
-    """Pairs each waiting line with the lines ``start`` to ``end - 1`` of its word, if they are earlier and may match.
+def _first_words(keys: np.ndarray, first: np.ndarray, words: np.ndarray, blocks: np.ndarray) -> dict[str, np.ndarray]:
+    """The first words of each line, one of which every match of it has among its own.
 
-    Rows come sorted by word and number.  Only the lines that others are compared with are kept, so a word may
-    have any number of lines.  A line that has still more earlier ones is given once more, with -1.
+    ``group`` stands for the word, or for two blocks of lines of a word whose class has several ``blocks``.
+    ``most`` is the size up to which another line may match if this is the first word that they share.
+    Bit ``k`` of ``odd_a`` and ``odd_b`` tells whether the line has an odd number of words that fall on ``k``.
     """
+    size = np.diff(first)
+    n = size - np.ceil(MIN_SIMILARITY * size - 1e-9).astype(np.int64) + 1
+    line = np.repeat(np.arange(len(size)), n)
+    place = np.arange(len(line)) - np.repeat(np.cumsum(n) - n, n)
+    group = words[first[line] + place].view(np.uint32)
+    parts = blocks[group % FREQUENCY_CLASSES]
+    if (parts > 1).any():
+        # each line goes to all pairs of blocks that its own block is in
+        copies = np.repeat(np.arange(len(line)), parts)
+        other = (np.arange(len(copies)) - np.repeat(np.cumsum(parts) - parts, parts)).astype(np.uint64)
+        line, place, group, parts = line[copies], place[copies], group[copies], parts[copies]
+        own = keys[line].view(np.uint64) % parts.astype(np.uint64)
+        pair = mix((np.minimum(own, other) << np.uint64(32)) | np.maximum(own, other)).astype(np.uint32)
+        group = np.where(parts > 1, group ^ pair, group)
+    spread = mix(words.view(np.uint32).astype(np.uint64) + np.uint64(1))
+    bit, half = np.uint64(1) << (spread & np.uint64(63)), (spread & np.uint64(64)) > 0
+    odd_a, odd_b = (np.bitwise_xor.reduceat(np.where(half == side, bit, np.uint64(0)), first[:-1]).view(np.int64) for side in (False, True))
+    most = np.floor((size[line] - place) * (1 + MIN_SIMILARITY) / MIN_SIMILARITY - size[line] + 1e-6)
+    return {"group": group.view(np.int32), "key": keys[line], "size": size[line].astype(np.int32), "most": most.astype(np.int32),
+            "odd_a": odd_a[line], "odd_b": odd_b[line]}
+
+
+def _dealt_words(blocks: np.ndarray, buckets: int, rounds: int, turn: int):
+    """Deals the first words of lines out to buckets, one row per bucket and batch of lines; every round has its own buckets."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        heads, last, seen = None, None, 0
         for batch in batches:
             if not batch.num_rows:
                 continue
-            rows = {name: batch.column(name).to_numpy(zero_copy_only=False) for name in batch.schema.names}
-            word = rows["word"]
-            first = np.concatenate([[0], np.flatnonzero(np.diff(word)) + 1])
-            lengths = np.diff(np.append(first, len(word)))
-            turn = np.arange(len(word)) - np.repeat(first, lengths)
-            if word[0] == last:
-                turn[:lengths[0]] += seen
-            chosen = (turn >= start) & (turn < end)
-            fresh = {name: values[chosen] for name, values in rows.items()}
-            heads = {name: np.concatenate([heads[name], fresh[name]]) for name in fresh} if word[0] == last else fresh
-            last, seen = word[-1], turn[-1] + 1
-            waiting = np.flatnonzero(rows["waiting"] & (turn > start))
-            counts = np.minimum(turn[waiting], end) - start
-            at, totals = np.searchsorted(heads["word"], word[waiting]), np.cumsum(counts)
-            xs, ys = [], []
-            for part in np.split(np.arange(len(waiting)), np.searchsorted(totals, np.arange(PAIRS_AT_ONCE, totals[-1] if len(totals) else 0, PAIRS_AT_ONCE))):
-                n = counts[part]
-                x = np.repeat(waiting[part], n)
-                y = np.repeat(at[part] - np.cumsum(n) + n, n) + np.arange(len(x))
-                names = ("size", "place", "bits")
-                ok = _may_match({k: rows[k][x] for k in names}, {k: heads[k][y] for k in names})
-                xs.append(rows["number"][x[ok]])
-                ys.append(heads["number"][y[ok]])
-            more = np.unique(rows["number"][waiting[turn[waiting] > end]])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([*xs, more])), pa.array(np.concatenate([*ys, np.full(len(more), -1)]))], ["x", "y"])
-            own = heads["word"] == last
-            heads = {name: values[own] for name, values in heads.items()}
+            lists = batch.column("words")
+            first = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
+            rows = _first_words(batch.column("key").to_numpy(), first, lists.flatten().to_numpy(), blocks)
+            bucket = rows["group"].view(np.uint32) % np.uint32(buckets * rounds)
+            order = np.flatnonzero(bucket % rounds == turn)
+            order = order[np.argsort(bucket[order], kind="stable")]
+            found, starts = np.unique(bucket[order], return_index=True)
+            offsets = pa.array(np.append(starts, len(order)), pa.int32())
+            yield pa.RecordBatch.from_arrays([pa.array((found // rounds).astype(np.int32)),
+                                              *(pa.ListArray.from_arrays(offsets, pa.array(values[order])) for values in rows.values())],
+                                             ["bucket", *rows])
 
     return run
 
 
-def _matching(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """(x, y) of the pairs whose words are similar."""
-    sides = (pairs.join(sets.select(F.col("number").alias("x"), F.col("words").alias("_x")), "x")
-             .join(sets.select(F.col("number").alias("y"), F.col("words").alias("_y")), "y"))
+def _pairs_in_bucket(rows: dict[str, np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Keys of all lines that share a group and may match; the smaller key comes first."""
+    order = np.lexsort((rows["key"], rows["size"], rows["group"]))
+    rows = {name: values[order] for name, values in rows.items()}
+    new = np.append(True, (np.diff(rows["key"]) != 0) | (np.diff(rows["group"]) != 0))
+    group, key, size, most, odd_a, odd_b = (values[new] for values in rows.values())
+    odd_a, odd_b = odd_a.view(np.uint64), odd_b.view(np.uint64)
+    # within a group, lines stand by size, so those that another one may match stand together behind it
+    at = group.astype(np.int64) << 32
+    n = np.maximum(np.searchsorted(at + size, at + most, "right") - np.arange(len(at)) - 1, 0)
+    totals = np.cumsum(n)
+    for part in np.split(np.arange(len(at)), np.searchsorted(totals, np.arange(PAIRS_AT_ONCE, totals[-1], PAIRS_AT_ONCE))):
+        x = np.repeat(part, n[part])
+        y = np.arange(len(x)) + np.repeat(part + 1 - np.cumsum(n[part]) + n[part], n[part])
+        ok = size[x] <= most[y]
+        x, y = x[ok], y[ok]
+        differ = np.bitwise_count(odd_a[x] ^ odd_a[y]).astype(np.int64) + np.bitwise_count(odd_b[x] ^ odd_b[y])
+        ok = differ <= (1 - MIN_SIMILARITY) / (1 + MIN_SIMILARITY) * (size[x] + size[y]) + 1e-6
+        a, b = key[x[ok]], key[y[ok]]
+        yield np.minimum(a, b), np.maximum(a, b)
+
+
+def _likely_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of keys from rows of ``_dealt_words``, which come sorted by bucket."""
+
+    def pairs() -> Iterator[pa.RecordBatch]:
+        names = held[0].schema.names[1:]
+        rows = {name: np.concatenate([part.column(name).flatten().to_numpy() for part in held]) for name in names}
+        for x, y in _pairs_in_bucket(rows):
+            yield pa.RecordBatch.from_arrays([pa.array(x), pa.array(y)], ["x", "y"])
+
+    held, last = [], None
+    for batch in batches:
+        buckets = batch.column("bucket").to_numpy()
+        starts = np.flatnonzero(np.diff(buckets, prepend=buckets[:1] - 1))
+        for start, end in zip(starts, np.append(starts[1:], len(buckets)), strict=True):
+            if held and buckets[start] != last:
+                yield from pairs()
+                held = []
+            held.append(batch.slice(start, end - start))
+            last = buckets[start]
+    if held:
+        yield from pairs()
+
+
+def _near_matches(sets: DataFrame, counts: np.ndarray) -> DataFrame:
+    """(x, y) for all different sets of words (key, words) that are similar, by their keys."""
+    sets = sets.where("words is not null").select("key", "words")
+    buckets = 1 + int(counts.sum() * (1 - MIN_SIMILARITY)) // BUCKET_ROWS // ROUNDS
+    blocks = 1 + counts // BLOCK_LINES
+    schema = "bucket int, group array<int>, key array<bigint>, size array<int>, most array<int>, odd_a array<bigint>, odd_b array<bigint>"
+    found = []
+    for turn in range(ROUNDS):
+        dealt = sets.mapInArrow(_dealt_words(blocks, buckets, ROUNDS, turn), schema)
+        found.append(cut_lineage(dealt.repartition(buckets, "bucket").sortWithinPartitions("bucket")
+                                 .mapInArrow(_likely_pairs, "x bigint, y bigint").distinct()))
+    pairs = cut_lineage(reduce(DataFrame.unionByName, found).distinct())
+    discard_staged(*found)
+    in_pairs = pairs.select(F.explode(F.array("x", "y")).alias("key")).distinct()
+    compared = cut_lineage(sets.join(bounded_broadcast(in_pairs, 1_000_000), "key", "left_semi").dropDuplicates(["key"]))
+    side = bounded_broadcast(compared, 50_000)
+    both = (pairs.join(side.select(F.col("key").alias("x"), F.col("words").alias("_x")), "x")
+            .join(side.select(F.col("key").alias("y"), F.col("words").alias("_y")), "y"))
     common = F.size(F.array_intersect("_x", "_y"))
-    return sides.where(common >= MIN_SIMILARITY * (F.size("_x") + F.size("_y") - common) - 1e-9).select("x", "y")
-
-
-def _near_matches(sets: DataFrame) -> DataFrame:
-    """(number, of) for lines that match an earlier line with other words, and the number of one such line."""
-    size = F.col("size")
-    prefix = size - F.ceil(MIN_SIMILARITY * size - 1e-9).cast("int") + 1
-    shared = sets.select("number", "size", "bits", F.posexplode(F.slice("words", F.lit(1), prefix)).alias("place", "word"))
-    rows, found, start, end = shared.withColumn("waiting", F.lit(True)), None, 0, FIRST_COMPARED
-    while True:
-        ordered = rows.select("word", "number", "size", "place", "bits", "waiting").repartition("word").sortWithinPartitions("word", "number")
-        pairs = cut_lineage(ordered.mapInArrow(_earlier_lines(start, end), "x bigint, y bigint").groupBy("x", "y").agg(F.count("*").alias("n")))
-        # the line with most of the first words in common is the likeliest match; the others are compared only if it is none
-        likely = pairs.where("y >= 0").groupBy("x").agg(F.max(F.struct("n", "y"))["y"].alias("y"))
-        matches = cut_lineage(_matching(likely, sets))
-        left = pairs.join(matches.select("x"), "x", "left_anti")
-        others = cut_lineage(_matching(left.where("y >= 0").select("x", "y"), sets).groupBy("x").agg(F.min("y").alias("y")))
-        matches = matches.unionByName(others)
-        found = matches if found is None else found.unionByName(matches)
-        waiting = cut_lineage(left.where("y < 0").select(F.col("x").alias("number")).join(others.select(F.col("x").alias("number")), "number", "left_anti"))
-        if waiting.isEmpty():
-            return found.select(F.col("x").alias("number"), F.col("y").alias("of"))
-        words = shared.join(waiting, "number", "left_semi").select("word").distinct()
-        rows = (shared.join(words, "word", "left_semi").join(waiting.withColumn("waiting", F.lit(True)), "number", "left")
-                .withColumn("waiting", F.coalesce("waiting", F.lit(False))))
-        start, end = end, end * 16
+    matches = cut_lineage(both.where(common >= MIN_SIMILARITY * (F.size("_x") + F.size("_y") - common) - 1e-9).select("x", "y"))
+    discard_staged(pairs, compared)
+    return matches
 
 
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(``key``, line, of_doc, of_line) for every line that matches an earlier one.
+    """(``key``, line, of_doc, of_line, n_similar) for every line that matches an earlier one.
 
-    Lines are numbered from 0 and ordered by document key, then number.  ``key``
-    must be unique and not null.  Null and empty texts have no lines to compare.
+    ``of_doc`` and ``of_line`` tell where the first line stands that it matches.  ``n_similar``
+    counts the different lines of the corpus that it matches, earlier and later ones, without
+    those of the same words.  Lines are numbered from 0 and ordered by document key, then number.
+    ``key`` must be unique and not null.  Null and empty texts have no lines to compare.
     """
     docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    table = cut_lineage(_line_table(docs, _word_ranks(docs)))
+    counts = _word_counts(docs)
+    table = cut_lineage(_line_table(docs, counts))
+    matches = _near_matches(table, counts)
     lines = cut_lineage(table.select("id", "line", "key"))
-    firsts = lines.groupBy("key").agg(F.min(F.struct("id", "line")).alias("at")).orderBy("at")
-    firsts = cut_lineage(firsts.withColumn("number", F.monotonically_increasing_id()))
-    sets = cut_lineage(table.where("words is not null").dropDuplicates(["key"]).join(firsts.select("key", "number"), "key")
-                       .select("number", "size", "bits", "words"))
     discard_staged(table)
-    near = cut_lineage(_near_matches(sets))
-    discard_staged(sets)
-    near = near.join(firsts.select(F.col("number").alias("of"), F.col("at").alias("earlier")), "of").select("number", "earlier")
-    origin = firsts.join(near, "number", "left").select("key", F.coalesce("earlier", "at").alias("of"))
+    firsts = cut_lineage(lines.groupBy("key").agg(F.min(F.struct("id", "line")).alias("at")))
+    ends = matches.select(F.explode(F.array(F.struct(F.col("x").alias("key"), F.col("y").alias("other")),
+                                            F.struct(F.col("y").alias("key"), F.col("x").alias("other")))).alias("end")).select("end.*")
+    near = cut_lineage(ends.join(firsts.select(F.col("key").alias("other"), "at"), "other")
+                       .groupBy("key").agg(F.min("at").alias("similar"), F.count("*").alias("n_similar")))
+    discard_staged(matches)
+    origin = firsts.join(near, "key", "left").select("key", F.least("at", "similar").alias("of"), F.coalesce("n_similar", F.lit(0)).alias("n_similar"))
     own = F.struct("id", "line")
     return lines.join(origin, "key").where(F.col("of") != own).select(
-        F.col("id").alias(key), "line", F.col("of.id").alias("of_doc"), F.col("of.line").alias("of_line"))
+        F.col("id").alias(key), "line", F.col("of.id").alias("of_doc"), F.col("of.line").alias("of_line"), "n_similar")
 
 
 def remove_lines(docs: DataFrame, lines: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -90,10 +90,10 @@ def document_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, its lines that match an earlier line of the corpus, and where that line stands."""
+    """Per document, its lines that match an earlier line of the corpus, where that line stands, and how many different lines each matches."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     repeated = line_dedup.repeated_lines(docs).groupBy("doc_id").agg(
-        F.array_sort(F.collect_list(F.struct("line", "of_doc", "of_line"))).alias("repeated"))
+        F.array_sort(F.collect_list(F.struct("line", "of_doc", "of_line", "n_similar"))).alias("repeated"))
     return docs.select("doc_id").join(repeated, "doc_id", "left").select(
         "doc_id", F.coalesce(F.size("repeated"), F.lit(0)).alias("n_repeated"), "repeated")
 

@@ -31,6 +31,10 @@ def check(spark, texts):
         assert (r.of_doc, r.of_line) < (r.doc_id, r.line)
         a, b = (set(words(texts[d].split("\n")[k])) for d, k in ((r.doc_id, r.line), (r.of_doc, r.of_line)))
         assert len(a & b) >= 0.8 * len(a | b)
+    different = {frozenset(words(line)) for text in texts for line in (text or "").split("\n")} - {frozenset()}
+    for r in rows:
+        line = frozenset(words(texts[r.doc_id].split("\n")[r.line]))
+        assert r.n_similar == sum(len(line & other) >= 0.8 * len(line | other) for other in different) - 1
 
 
 def test_odd_texts_and_many_variants_of_a_line(spark):
@@ -51,22 +55,29 @@ def test_lines_of_frequent_words_are_compared_with_all_earlier_ones(spark):
 @pytest.mark.parametrize("batch", [1, 7, 1000])
 @pytest.mark.parametrize("pairs_at_once", [5, 1 << 19])
 def test_each_round_pairs_lines_with_the_next_earlier_ones(monkeypatch, batch, pairs_at_once):
+    """Whatever the sizes of batches and steps, the rounds together pair every two lines that share a word, each pair once per word."""
     monkeypatch.setattr(line_dedup, "PAIRS_AT_ONCE", pairs_at_once)
-    chance = np.random.default_rng(1)
     words = np.repeat(np.array([-9, 0, 4, 70], np.int32), [1, 40, 3, 25])
     n = len(words)
-    rows = pa.RecordBatch.from_pydict({"word": words, "number": np.arange(n), "size": np.full(n, 10, np.int32), "place": np.zeros(n, np.int32),
-                                       "bits": np.zeros(n, np.int64), "waiting": chance.random(n) < 0.7})
-    waiting, start_of = rows["waiting"].to_pylist(), {w: words.tolist().index(w) for w in words.tolist()}
-    for start, end in ((0, 4), (4, 20), (20, 100)):
-        parts = (rows.slice(k, batch) for k in range(0, n, batch))
-        found = [pair for out in line_dedup._earlier_lines(start, end)(parts) for pair in zip(out["x"].to_pylist(), out["y"].to_pylist(), strict=True)]
-        expected = []
-        for x, word in enumerate(words.tolist()):
-            first = start_of[word]
-            if waiting[x]:
-                expected += [(x, y) for y in range(first + start, min(first + end, x))] + [(x, -1)] * (x - first > end)
-        assert sorted(found) == sorted(expected)
+    # four words a line: the first is shared, the others are its own and change no summary
+    sets = pa.RecordBatch.from_pydict({"key": np.arange(n), "words": pa.array([[w, *[1000] * 3] for w in words.tolist()], pa.list_(pa.int32()))})
+    expected = [(x, y) for x in range(n) for y in range(x + 1, n) if words[x] == words[y]]
+    for blocks in (np.ones(line_dedup.FREQUENCY_CLASSES, int), np.full(line_dedup.FREQUENCY_CLASSES, 3)):
+        found = []
+        for turn in range(3):
+            dealt = [out for k in range(0, n, batch) for out in line_dedup._dealt_words(blocks, 2, 3, turn)([sets.slice(k, batch)])]
+            rows = pa.Table.from_batches(dealt).sort_by("bucket").combine_chunks()
+            found += [pair for out in line_dedup._likely_pairs(rows.to_batches(max_chunksize=batch))
+                      for pair in zip(out["x"].to_pylist(), out["y"].to_pylist(), strict=True)]
+        assert sorted(found if blocks[0] == 1 else set(found)) == expected
+
+
+def test_every_match_of_a_line_is_counted(spark):
+    """The last line matches two earlier ones that don't match each other."""
+    base = [f"w{i}" for i in range(20)]
+    texts = [" ".join(["a", "b", *base[2:]]), " ".join([*base[:18], "c", "d"]), " ".join(base), " ".join(base)]
+    rows = line_dedup.repeated_lines(documents(spark, texts)).collect()
+    assert {(r.doc_id, r.of_doc, r.n_similar) for r in rows} == {(2, 0, 2), (3, 0, 2)}
 
 
 def test_short_lines_and_lines_without_blanks_are_compared(spark):
