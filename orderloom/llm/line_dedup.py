@@ -40,7 +40,7 @@ PAIRS_AT_ONCE = 1 << 18
 #: First words of lines that one task compares at a time, about.
 BUCKET_ROWS = 250_000
 #: First words are shuffled and compared in so many rounds.
-ROUNDS = 1
+ROUNDS = 3
 #: A word that more lines may have is compared in blocks of about so many lines, each pair of blocks on its own.
 BLOCK_LINES = 1 << 18
 
