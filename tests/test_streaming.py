@@ -150,3 +150,15 @@ def test_timely_totals_drop_late_rows_whatever_the_batches_and_forget_old_orders
         query.awaitTermination()
         assert {r.order_id: (r.line_count, r.order_total) for r in timely_order_totals.result(wh).collect()} == expected
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 3
+
+
+def test_timely_totals_of_many_orders_share_their_state(spark, scratch):
+    wh, n, customer = _warehouse(spark, scratch, "many"), 2000, 2**53 + 1
+    at = dt.datetime(2016, 1, 1, 10)
+    _land(spark, [(i, customer, *header(i, "2016-01-01", edited=at)[2:]) for i in range(n)], HEADER_SCHEMA, scratch + "/h")
+    _land(spark, [line(i, i, 2, "1.50", edited=at) for i in range(n)], LINE_SCHEMA, scratch + "/l")
+    query = timely_order_totals.start(spark, scratch + "/h", scratch + "/l", wh, scratch + "/ckpt")
+    query.awaitTermination()
+    rows = timely_order_totals.result(wh).collect()
+    assert len(rows) == n and {(r.customer_id, r.line_count, r.order_total) for r in rows} == {(customer, 1, 3)}
+    assert 0 < query.lastProgress["stateOperators"][0]["numRowsTotal"] < n / 4
