@@ -4,8 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from orderloom.functions.broadcast import bounded_broadcast
+from orderloom.session import cut_lineage
 from orderloom.sources.extracts import headered_lines, read_table
 
+#: Pairs of items, repeated ones included, that one task counts, about.
+PAIRS_PER_TASK = 2_000_000
+
 
 def demand_within(daily: DataFrame, items: DataFrame) -> DataFrame:
     """For each item and day with orders, the quantity of the ``lead_days`` days that end on it.
@@ -45,17 +50,20 @@ def items_ordered_together(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every pair of stock items that an order holds together, and how much more often than chance (``lift``).
 
     Pairs are formed within one order only, from its distinct items, and counted
-    before they are shuffled.
+    before they are shuffled.  Orders are dealt over as many tasks as their pairs
+    ask for, since a task holds a count for each pair that it meets.
     """
-    baskets = headered_lines(spark, source_dir, ["stock_item_id"], []).select("order_id", F.col("stock_item_id").alias("item")).distinct()
-    counts = baskets.groupBy("item").agg(F.count("*").alias("orders"))
-    total = baskets.select("order_id").distinct().count()
-    other = baskets.withColumnRenamed("item", "item_b")
-    pairs = (baskets.withColumnRenamed("item", "item_a").join(other, "order_id").where("item_a < item_b")
+    lines = headered_lines(spark, source_dir, ["stock_item_id"], [])
+    baskets = cut_lineage(lines.groupBy("order_id").agg(F.array_sort(F.collect_set("stock_item_id")).alias("items")))
+    size = F.size("items").cast("bigint")
+    sums = baskets.agg(F.count("*").alias("orders"), F.coalesce(F.sum(size * (size - 1) / 2), F.lit(0)).cast("bigint").alias("pairs")).first()
+    first = baskets.repartition(1 + sums["pairs"] // PAIRS_PER_TASK, "order_id").select("items", F.posexplode("items").alias("place", "item_a"))
+    pairs = (first.select("item_a", F.explode(F.slice("items", F.col("place") + 2, F.size("items"))).alias("item_b"))
              .groupBy("item_a", "item_b").agg(F.count("*").alias("orders_both")))
+    counts = bounded_broadcast(baskets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("orders")))
     for side in ("a", "b"):
         pairs = pairs.join(counts.select(F.col("item").alias(f"item_{side}"), F.col("orders").alias(f"orders_{side}")), f"item_{side}")
-    lift = (F.col("orders_both") * total).cast("double") / (F.col("orders_a") * F.col("orders_b")).cast("double")
+    lift = (F.col("orders_both") * sums["orders"]).cast("double") / (F.col("orders_a") * F.col("orders_b")).cast("double")
     return pairs.select("item_a", "item_b", "orders_a", "orders_b", "orders_both", lift.alias("lift"))
 
 

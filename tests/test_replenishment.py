@@ -1,5 +1,8 @@
 import datetime as dt
 import random
+import re
+from collections import Counter
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +12,7 @@ from orderloom.plans.versions import Versions
 from orderloom.plans.warehouse import Warehouse
 from orderloom.sources.extracts import headered_lines, read_table
 from orderloom.sql import reference_sql
+from tests.builders import header, line, write_orders
 from tests.oracle import assert_same_rows
 
 
@@ -30,6 +34,18 @@ def test_demand_equals_a_sum_over_each_window(spark):
     assert {(r.stock_item_id, r.day): r.demand for r in out} == expected
 
 
+def test_pairs_of_items_are_counted_by_as_many_tasks_as_they_need(spark, scratch, monkeypatch, capsys):
+    monkeypatch.setattr(replenishment, "PAIRS_PER_TASK", 50)
+    orders = {order: random.Random(order).sample(range(30), order % 12) for order in range(60)}
+    write_orders(spark, scratch, [header(order, "2016-01-01") for order in orders],
+                 [line(100 * order + k, order, 1, "1.00", item=item) for order, items in orders.items() for k, item in enumerate(items + items[:1])])
+    found = replenishment.items_ordered_together(spark, scratch)
+    expected = Counter(pair for items in orders.values() for pair in combinations(sorted(items), 2))
+    assert {(r.item_a, r.item_b): r.orders_both for r in found.collect()} == expected
+    found.explain()
+    assert f"hashpartitioning(order_id, {1 + expected.total() // 50}), REPARTITION_BY_NUM" in re.sub(r"#\d+L?", "", capsys.readouterr().out)
+
+
 def test_forecast_beats_last_year_and_ignores_later_orders(spark, medium, scratch):
     forecast = {(r.stock_item_id, r.forecast_month): r.forecast_quantity for r in replenishment.item_demand_forecast(spark, medium).collect()}
     lines = headered_lines(spark, medium, ["stock_item_id", "quantity"], ["order_date"])
