@@ -1,7 +1,8 @@
 """Turns a table of raw documents into packed training sequences.
 
 Every stage takes ``(spark, docs, folder)`` and works on all documents that the
-stage before it kept; all but the last return the columns of ``docs``.
+stage before it kept; all but the last return the columns of ``docs``.  ``docs`` is
+read several times, so it should be a stored table.
 
 A document without text, or with nothing but white space, fails the quality rules.
 Repeated rows count as copies of each other, with or without a ``doc_id``: one of
@@ -19,7 +20,13 @@ from orderloom.session import cut_lineage
 
 
 def _with_row_keys(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``_row``, which is unique and never null, and in the order of ``doc_id``; stored, so that it stays the same."""
+    """``docs`` with ``_row``, which is unique, never null, and in the order of ``doc_id``.
+
+    Unique ids are enough for that.  Otherwise rows are numbered, and stored so that they keep their numbers.
+    """
+    found = docs.agg(F.count("*").alias("rows"), F.countDistinct("doc_id").alias("ids")).first()
+    if found["rows"] == found["ids"]:
+        return docs.withColumn("_row", F.struct("doc_id", F.lit(0).cast("bigint").alias("number")))
     return cut_lineage(docs.withColumn("_row", F.struct("doc_id", F.monotonically_increasing_id().alias("number"))))
 
 

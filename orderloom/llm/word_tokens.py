@@ -52,14 +52,15 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self._numbers: dict[int, int] = {}
+        # sorted hashes of words and the words' numbers; a dict would take ten times the memory
+        self._hashes, self._numbers = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self._ids, self._ends = array("I"), array("q", [0])
 
     def _encode(self, words: list[bytes]) -> list[list[int]]:
         return [x.ids for x in self._tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)]
 
-    def _learn(self, keys: list[int], words: list[bytes], one_end: bool) -> None:
-        """Encode words and remember their ids by ``keys``; ``one_end``: each word has one end mark, if the tokenizer sets any."""
+    def _learn(self, words: list[bytes], one_end: bool) -> None:
+        """Encode words and remember their ids, in order; ``one_end``: each word has one end mark, if the tokenizer sets any."""
         for start in range(0, len(words), 1000):
             run = words[start:start + 1000]
             ids, ends = [], np.zeros(0, np.int64)
@@ -69,7 +70,6 @@ class WordEncoder:
             if len(ends) != len(run):
                 each = self._encode(run)
                 ids, ends = [x for word in each for x in word], np.cumsum([len(word) for word in each])
-            self._numbers.update(zip(keys[start:start + 1000], range(len(self._ends) - 1, len(self._ends) - 1 + len(run))))
             self._ends.extend((ends + len(self._ids)).tolist())
             self._ids.extend(ids)
 
@@ -79,15 +79,20 @@ class WordEncoder:
         hashes, at, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
         if len(self._ids) > MAX_IDS:
             self._forget()
-        known, keys = self._numbers, hashes.tolist()
+        places = np.searchsorted(self._hashes, hashes)
+        new = np.flatnonzero(np.append(self._hashes, np.uint64(0))[places] != hashes)
         data = words.data.data
-        new = [(key, bytes(data[words.starts[k]:words.ends[k]])) for key, k in zip(keys, at.tolist(), strict=True) if key not in known]
+        fresh = [bytes(data[words.starts[k]:words.ends[k]]) for k in at[new].tolist()]
         # words of letters only are never taken apart, so each has one end
-        letters = [word.isalpha() or word.decode("utf-8", "replace").isalpha() for _, word in new]
+        letters = np.array([word.isalpha() or word.decode("utf-8", "replace").isalpha() for word in fresh], bool)
+        numbers = np.zeros(len(new), np.int64)
         for kind in (True, False):
-            some = [x for x, only in zip(new, letters, strict=True) if only == kind]
-            self._learn([key for key, _ in some], [word for _, word in some], one_end=kind)
-        return np.fromiter(map(known.__getitem__, keys), np.int64, len(keys))[inverse], words.first
+            some = np.flatnonzero(letters == kind)
+            numbers[some] = np.arange(len(some)) + len(self._ends) - 1
+            self._learn([fresh[k] for k in some.tolist()], one_end=kind)
+        self._hashes = np.insert(self._hashes, places[new], hashes[new])
+        self._numbers = np.insert(self._numbers, places[new], numbers)
+        return self._numbers[np.searchsorted(self._hashes, hashes)][inverse], words.first
 
     def count(self, texts: list[bytes]) -> np.ndarray:
         """The number of tokens of each text."""

@@ -35,3 +35,11 @@ def test_rows_without_id_or_with_a_repeated_one_are_documents_of_their_own(spark
     lines = corpus_pipeline.remove_repeated_lines(spark, docs, "")
     assert lines.columns == docs.columns
     assert sorted(r.text for r in lines.collect()) == sorted([a, b, c, d + "\n---", "short"])
+
+
+def test_texts_are_stored_again_only_for_repeated_or_missing_ids(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(corpus_pipeline, "cut_lineage", lambda df: stored.append(df) or df)
+    for ids, times in (([1, 2, 3], 0), ([1, 2, 2], 1), ([1, None], 2)):
+        rows = corpus_pipeline._with_row_keys(spark.createDataFrame([(i, "text") for i in ids], "doc_id bigint, text string"))
+        assert len(stored) == times and rows.select("_row").distinct().count() == len(ids)
