@@ -9,17 +9,21 @@ Lines with equal sets are put together first.  The others are found by an exact
 set-similarity join: words are ordered from rare to frequent, and lines that match
 must share one of the first few words in that order, have about the same size, and
 share it early enough.  A 128-bit summary of each set then shows most of the other
-pairs to differ in too many words.  What passes these filters is compared in full.
+pairs to differ in too many words.  Lines in a pair that passes these filters go in
+full to the words at which they may match, and are compared there.
 
 Every match between different lines is found and counted, also those of a line
-that has an earlier match already.  The first words of all lines are dealt out in
-several rounds, so that only a part of them is on disk at a time.
+that has an earlier match already.  Pairs are never stored, only what each line
+adds up to, so many variants of one line take no more room than other lines.  The
+first words of all lines are dealt out in several rounds, so that only a part of
+them is on disk at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -43,6 +47,12 @@ BUCKET_ROWS = 250_000
 ROUNDS = 3
 #: A word that more lines may have is compared in blocks of about so many lines, each pair of blocks on its own.
 BLOCK_LINES = 1 << 18
+#: The same for lines that are compared in full.
+FULL_BLOCK_LINES = 1 << 14
+#: Words that are looked up in one step when lines are compared in full; bounds a task's memory.
+WORDS_AT_ONCE = 1 << 22
+#: Lines of several words go into one step until there are so many, as most words have only a few lines.
+LINES_AT_ONCE = 64
 
 
 class Lines(NamedTuple):
@@ -141,7 +151,7 @@ def _first_words(keys: np.ndarray, first: np.ndarray, words: np.ndarray, blocks:
     """The first words of each line, one of which every match of it has among its own.
 
     ``group`` stands for the word, or for two blocks of lines of a word whose class has several ``blocks``.
-    ``most`` is the size up to which another line may match if this is the first word that they share.
+    ``place`` is the number of words before it.
     Bit ``k`` of ``odd_a`` and ``odd_b`` tells whether the line has an odd number of words that fall on ``k``.
     """
     size = np.diff(first)
@@ -161,8 +171,7 @@ def _first_words(keys: np.ndarray, first: np.ndarray, words: np.ndarray, blocks:
     spread = mix(words.view(np.uint32).astype(np.uint64) + np.uint64(1))
     bit, half = np.uint64(1) << (spread & np.uint64(63)), (spread & np.uint64(64)) > 0
     odd_a, odd_b = (np.bitwise_xor.reduceat(np.where(half == side, bit, np.uint64(0)), first[:-1]).view(np.int64) for side in (False, True))
-    most = np.floor((size[line] - place) * (1 + MIN_SIMILARITY) / MIN_SIMILARITY - size[line] + 1e-6)
-    return {"group": group.view(np.int32), "key": keys[line], "size": size[line].astype(np.int32), "most": most.astype(np.int32),
+    return {"group": group.view(np.int32), "key": keys[line], "size": size[line].astype(np.int32), "place": place.astype(np.int32),
             "odd_a": odd_a[line], "odd_b": odd_b[line]}
 
 
@@ -188,13 +197,15 @@ def _dealt_words(blocks: np.ndarray, buckets: int, rounds: int, turn: int):
     return run
 
 
-def _pairs_in_bucket(rows: dict[str, np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Keys of all lines that share a group and may match; the smaller key comes first."""
+def _pairs_in_bucket(rows: dict[str, np.ndarray]) -> Iterator[dict[str, np.ndarray]]:
+    """Keys of all lines that share a group and may match, and the places of the word that they share; the smaller key comes first."""
     order = np.lexsort((rows["key"], rows["size"], rows["group"]))
     rows = {name: values[order] for name, values in rows.items()}
     new = np.append(True, (np.diff(rows["key"]) != 0) | (np.diff(rows["group"]) != 0))
-    group, key, size, most, odd_a, odd_b = (values[new] for values in rows.values())
+    group, key, size, place, odd_a, odd_b = (values[new] for values in rows.values())
     odd_a, odd_b = odd_a.view(np.uint64), odd_b.view(np.uint64)
+    # the size up to which another line may match if this is the first word that they share
+    most = np.floor((size - place) * (1 + MIN_SIMILARITY) / MIN_SIMILARITY - size + 1e-6).astype(np.int32)
     # within a group, lines stand by size, so those that another one may match stand together behind it
     at = group.astype(np.int64) << 32
     n = np.maximum(np.searchsorted(at + size, at + most, "right") - np.arange(len(at)) - 1, 0)
@@ -206,55 +217,113 @@ def _pairs_in_bucket(rows: dict[str, np.ndarray]) -> Iterator[tuple[np.ndarray,
         x, y = x[ok], y[ok]
         differ = np.bitwise_count(odd_a[x] ^ odd_a[y]).astype(np.int64) + np.bitwise_count(odd_b[x] ^ odd_b[y])
         ok = differ <= (1 - MIN_SIMILARITY) / (1 + MIN_SIMILARITY) * (size[x] + size[y]) + 1e-6
-        a, b = key[x[ok]], key[y[ok]]
-        yield np.minimum(a, b), np.maximum(a, b)
+        x, y = x[ok], y[ok]
+        x, y = np.where(key[x] < key[y], x, y), np.where(key[x] < key[y], y, x)
+        yield {"x": key[x], "y": key[y], "x_place": place[x], "y_place": place[y]}
+
+
+def _runs(batches: Iterator[pa.RecordBatch], *names: str, rows: int = 1) -> Iterator[pa.Table]:
+    """Rows that follow each other and have equal integers in the columns ``names``, together; several such runs up to ``rows`` rows."""
+    held, n, last = [], 0, None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        values = np.stack([batch.column(name).to_numpy() for name in names])
+        starts = np.append(0, np.flatnonzero((np.diff(values) != 0).any(axis=0)) + 1)
+        begin = 0
+        for start, end in zip(starts.tolist(), [*starts[1:].tolist(), batch.num_rows], strict=True):
+            if n >= rows and (start or (values[:, 0] != last).any()):
+                yield pa.Table.from_batches([*held, batch.slice(begin, start - begin)])
+                held, n, begin = [], 0, start
+            n += end - start
+        held.append(batch.slice(begin))
+        last = values[:, -1]
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 def _likely_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of keys from rows of ``_dealt_words``, which come sorted by bucket."""
+    for bucket in _runs(batches, "bucket"):
+        rows = {name: np.concatenate([part.flatten().to_numpy() for part in bucket.column(name).chunks]) for name in bucket.column_names[1:]}
+        for pairs in _pairs_in_bucket(rows):
+            yield pa.RecordBatch.from_pydict(pairs)
 
-    def pairs() -> Iterator[pa.RecordBatch]:
-        names = held[0].schema.names[1:]
-        rows = {name: np.concatenate([part.column(name).flatten().to_numpy() for part in held]) for name in names}
-        for x, y in _pairs_in_bucket(rows):
-            yield pa.RecordBatch.from_arrays([pa.array(x), pa.array(y)], ["x", "y"])
 
-    held, last = [], None
-    for batch in batches:
-        buckets = batch.column("bucket").to_numpy()
-        starts = np.flatnonzero(np.diff(buckets, prepend=buckets[:1] - 1))
-        for start, end in zip(starts, np.append(starts[1:], len(buckets)), strict=True):
-            if held and buckets[start] != last:
-                yield from pairs()
-                held = []
-            held.append(batch.slice(start, end - start))
-            last = buckets[start]
-    if held:
-        yield from pairs()
+def _likely_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(key, place) once for each line and word of it at which it is in a likely pair."""
+    found = pa.table({"key": pa.array([], pa.int64()), "place": pa.array([], pa.int32())})
+    for pairs in _likely_pairs(batches):
+        ends = [pa.table({"key": pairs[end], "place": pairs[f"{end}_place"]}) for end in ("x", "y")]
+        found = pa.concat_tables([found, *ends]).group_by(["key", "place"], use_threads=False).aggregate([])
+    yield from found.to_batches()
 
 
-def _near_matches(sets: DataFrame, counts: np.ndarray) -> DataFrame:
-    """(x, y) for all different sets of words (key, words) that are similar, by their keys."""
-    sets = sets.where("words is not null").select("key", "words")
+def _likely_matches(sets: DataFrame, counts: np.ndarray) -> DataFrame:
+    """(key, places) of all sets of words (key, words) that may match another: the places of words that they may have in common."""
     buckets = 1 + int(counts.sum() * (1 - MIN_SIMILARITY)) // BUCKET_ROWS // ROUNDS
     blocks = 1 + counts // BLOCK_LINES
-    schema = "bucket int, group array<int>, key array<bigint>, size array<int>, most array<int>, odd_a array<bigint>, odd_b array<bigint>"
+    schema = "bucket int, group array<int>, key array<bigint>, size array<int>, place array<int>, odd_a array<bigint>, odd_b array<bigint>"
     found = []
     for turn in range(ROUNDS):
         dealt = sets.mapInArrow(_dealt_words(blocks, buckets, ROUNDS, turn), schema)
         found.append(cut_lineage(dealt.repartition(buckets, "bucket").sortWithinPartitions("bucket")
-                                 .mapInArrow(_likely_pairs, "x bigint, y bigint").distinct()))
-    pairs = cut_lineage(reduce(DataFrame.unionByName, found).distinct())
+                                 .mapInArrow(_likely_lines, "key bigint, place int")))
+    likely = cut_lineage(reduce(DataFrame.unionByName, found).groupBy("key").agg(F.collect_set("place").alias("places")))
     discard_staged(*found)
-    in_pairs = pairs.select(F.explode(F.array("x", "y")).alias("key")).distinct()
-    compared = cut_lineage(sets.join(bounded_broadcast(in_pairs, 1_000_000), "key", "left_semi").dropDuplicates(["key"]))
-    side = bounded_broadcast(compared, 50_000)
-    both = (pairs.join(side.select(F.col("key").alias("x"), F.col("words").alias("_x")), "x")
-            .join(side.select(F.col("key").alias("y"), F.col("words").alias("_y")), "y"))
-    common = F.size(F.array_intersect("_x", "_y"))
-    matches = cut_lineage(both.where(common >= MIN_SIMILARITY * (F.size("_x") + F.size("_y") - common) - 1e-9).select("x", "y"))
-    discard_staged(pairs, compared)
-    return matches
+    return likely
+
+
+def _matches_at_words(lines: pa.Table) -> dict[str, np.ndarray]:
+    """For lines that stand by a word that they have in common, the number of similar ones and the least ``number`` among these.
+
+    Lines that also share an earlier word are left to that one, so each match counts once.
+    """
+    word, low, high, block, number, place = (lines.column(name).to_numpy() for name in ("word", "low", "high", "block", "number", "place"))
+    lists = lines.column("words").combine_chunks()
+    size = lists.value_lengths().to_numpy()
+    first = np.cumsum(size) - size
+    vocabulary, words = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    line = np.repeat(np.arange(len(size)), size)
+    early = words[np.arange(len(words)) - first[line] <= place[line]]
+    early_first = np.cumsum(place + 1) - place - 1
+    group = np.cumsum((np.diff([word, low, high], prepend=0) != 0).any(axis=0))
+    # two blocks are compared with each other only, as each is compared with itself elsewhere
+    apart = np.where(low == high, number, block)
+    n, least = np.zeros(len(size), np.int64), np.zeros(len(size), np.int64)
+    step = max(1, WORDS_AT_ONCE // len(words))
+    for start in range(0, len(size), step):
+        part = slice(start, start + step)
+        own = slice(*np.searchsorted(line, [start, start + step]))
+        has = np.zeros((len(vocabulary), len(size[part])), np.int32)
+        has[words[own], line[own] - start] = 1
+        common = np.add.reduceat(has[words], first)
+        similar = common >= MIN_SIMILARITY * (size[:, None] + size[part] - common) - 1e-9
+        similar &= (np.add.reduceat(has[early], early_first) == 1) & (apart[:, None] != apart[part]) & (group[:, None] == group[part])
+        n[part] = similar.sum(axis=0)
+        least[part] = np.where(similar, number[:, None], np.iinfo(np.int64).max).min(axis=0)
+    return {"number": number[n > 0], "least": least[n > 0], "n": n[n > 0]}
+
+
+def _matches_of_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of ``_matches_at_words`` for lines that come sorted by word and pair of blocks."""
+    groups = _runs(batches, "word", "low", "high", rows=LINES_AT_ONCE)
+    while found := [_matches_at_words(lines) for lines in islice(groups, 100)]:
+        yield pa.RecordBatch.from_pydict({name: np.concatenate([rows[name] for rows in found]) for name in found[0]})
+
+
+def _near_matches(lines: DataFrame) -> DataFrame:
+    """(number, least, n) for lines (number, places, words) that are similar to others: the least number among these, and how many they are."""
+    at_words = lines.select("number", "words", F.explode("places").alias("place")).withColumn("word", F.col("words")[F.col("place")])
+    large = at_words.groupBy("word").agg(F.ceil(F.count("*") / FULL_BLOCK_LINES).cast("int").alias("blocks")).where("blocks > 1")
+    # each line goes to all pairs of blocks that its own block is in
+    dealt = (at_words.join(F.broadcast(large), "word", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+             .withColumn("block", (F.col("number") % F.col("blocks")).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("word", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "number", "place", "words"))
+    group = ["word", "low", "high"]
+    return (dealt.repartition(*group).sortWithinPartitions(*group).mapInArrow(_matches_of_lines, "number bigint, least bigint, n bigint")
+            .groupBy("number").agg(F.min("least").alias("least"), F.sum("n").alias("n")))
 
 
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -268,15 +337,20 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     counts = _word_counts(docs)
     table = cut_lineage(_line_table(docs, counts))
-    matches = _near_matches(table, counts)
+    sets = table.where("words is not null").select("key", "words")
+    likely = _likely_matches(sets, counts)
     lines = cut_lineage(table.select("id", "line", "key"))
-    discard_staged(table)
     firsts = cut_lineage(lines.groupBy("key").agg(F.min(F.struct("id", "line")).alias("at")))
-    ends = matches.select(F.explode(F.array(F.struct(F.col("x").alias("key"), F.col("y").alias("other")),
-                                            F.struct(F.col("y").alias("key"), F.col("x").alias("other")))).alias("end")).select("end.*")
-    near = cut_lineage(ends.join(firsts.select(F.col("key").alias("other"), "at"), "other")
-                       .groupBy("key").agg(F.min("at").alias("similar"), F.count("*").alias("n_similar")))
-    discard_staged(matches)
+    # numbers in the order of first places, so that the least number of a match tells where the first one stands
+    numbered = cut_lineage(likely.join(firsts, "key").orderBy("at").withColumn("number", F.monotonically_increasing_id()))
+    compared = cut_lineage(sets.join(bounded_broadcast(likely.select("key"), 1_000_000), "key", "left_semi").dropDuplicates(["key"])
+                           .join(numbered.select("key", "number", "places"), "key").select("number", "places", "words"))
+    discard_staged(table, likely)
+    matches = cut_lineage(_near_matches(compared))
+    discard_staged(compared)
+    near = (matches.join(numbered.select("number", "key"), "number")
+            .join(numbered.select(F.col("number").alias("least"), F.col("at").alias("similar")), "least")
+            .select("key", "similar", F.col("n").alias("n_similar")))
     origin = firsts.join(near, "key", "left").select("key", F.least("at", "similar").alias("of"), F.coalesce("n_similar", F.lit(0)).alias("n_similar"))
     own = F.struct("id", "line")
     return lines.join(origin, "key").where(F.col("of") != own).select(

@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from orderloom import session
 from orderloom.llm import line_dedup
 from tests.conftest import data_dir
 from tests.llm.test_contamination import words
@@ -80,6 +81,44 @@ def test_every_match_of_a_line_is_counted(spark):
     assert {(r.doc_id, r.of_doc, r.n_similar) for r in rows} == {(2, 0, 2), (3, 0, 2)}
 
 
+def test_many_variants_of_a_line_are_counted_without_storing_their_pairs(spark, monkeypatch):
+    """400 variants make 79,800 matches; what is stored grows with the lines."""
+    rows = []
+
+    def cut_lineage(df):
+        stored = session.cut_lineage(df)
+        rows.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(line_dedup, "cut_lineage", cut_lineage)
+    monkeypatch.setattr(line_dedup, "FULL_BLOCK_LINES", 150)
+    lines = [" ".join([*(f"w{i}" for i in range(20)), f"own{k}"]) for k in range(400)]
+    found = line_dedup.repeated_lines(documents(spark, ["\n".join(lines[:100]), *lines[100:]])).collect()
+    assert len(found) == 399 and {(r.of_doc, r.of_line, r.n_similar) for r in found} == {(0, 0, 399)}
+    assert max(rows) <= 10 * len(lines)
+
+
+@pytest.mark.parametrize("words_at_once", [1, 500, 1 << 22])
+@pytest.mark.parametrize("batch", [1, 7, 1000])
+def test_lines_compared_at_their_words_match_once(monkeypatch, words_at_once, batch):
+    """Whatever the sizes of batches and steps, each match counts at the first word that two lines share."""
+    monkeypatch.setattr(line_dedup, "WORDS_AT_ONCE", words_at_once)
+    chance = random.Random(3)
+    lines = [sorted(chance.sample(range(12), chance.randint(8, 11))) for _ in range(90)]
+    rows = sorted((word, 0, 0, 0, number, place, line) for number, line in enumerate(lines) for place, word in enumerate(line))
+    names = {"word": pa.int32(), "low": pa.int32(), "high": pa.int32(), "block": pa.int32(), "number": pa.int64(), "place": pa.int32(),
+             "words": pa.list_(pa.int32())}
+    table = pa.table([pa.array(values, kind) for values, kind in zip(zip(*rows, strict=True), names.values(), strict=True)], list(names))
+    n, least = {}, {}
+    for out in line_dedup._matches_of_lines(iter(table.to_batches(max_chunksize=batch))):
+        for row in out.to_pylist():
+            n[row["number"]] = n.get(row["number"], 0) + row["n"]
+            least[row["number"]] = min(least.get(row["number"], 90), row["least"])
+    similar = {i: [j for j, b in enumerate(lines) if j != i and len({*a} & {*b}) >= 0.8 * len({*a} | {*b})] for i, a in enumerate(lines)}
+    assert n == {i: len(found) for i, found in similar.items() if found}
+    assert least == {i: found[0] for i, found in similar.items() if found}
+
+
 def test_short_lines_and_lines_without_blanks_are_compared(spark):
     texts = ["Read more\n這是一個句子\none two three four\n---\n", "read MORE!\n這是一個句子\none two three four five\n---", "read\n這是另一個句子\none two three\nread more"]
     check(spark, texts)
