@@ -14,8 +14,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-#: Texts are processed in groups of about this many bytes; a longer text forms a group of its own.
-GROUP_BYTES = 2_000_000
+#: Texts are processed in groups of about this many bytes, as arrays over a group take some 50 times its size; a longer text forms a group of its own.
+GROUP_BYTES = 500_000
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 2**64)
