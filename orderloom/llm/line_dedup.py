@@ -31,6 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from orderloom.functions.broadcast import bounded_broadcast
+from orderloom.llm.batches import equal_rows
 from orderloom.llm.words import LOWER_ASCII, NOT_ALPHANUMERIC, mix, split_words, text_groups
 from orderloom.session import cut_lineage, discard_staged
 
@@ -222,29 +223,9 @@ def _pairs_in_bucket(rows: dict[str, np.ndarray]) -> Iterator[dict[str, np.ndarr
         yield {"x": key[x], "y": key[y], "x_place": place[x], "y_place": place[y]}
 
 
-def _runs(batches: Iterator[pa.RecordBatch], *names: str, rows: int = 1) -> Iterator[pa.Table]:
-    """Rows that follow each other and have equal integers in the columns ``names``, together; several such runs up to ``rows`` rows."""
-    held, n, last = [], 0, None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        values = np.stack([batch.column(name).to_numpy() for name in names])
-        starts = np.append(0, np.flatnonzero((np.diff(values) != 0).any(axis=0)) + 1)
-        begin = 0
-        for start, end in zip(starts.tolist(), [*starts[1:].tolist(), batch.num_rows], strict=True):
-            if n >= rows and (start or (values[:, 0] != last).any()):
-                yield pa.Table.from_batches([*held, batch.slice(begin, start - begin)])
-                held, n, begin = [], 0, start
-            n += end - start
-        held.append(batch.slice(begin))
-        last = values[:, -1]
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def _likely_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of keys from rows of ``_dealt_words``, which come sorted by bucket."""
-    for bucket in _runs(batches, "bucket"):
+    for bucket in equal_rows(batches, "bucket"):
         rows = {name: np.concatenate([part.flatten().to_numpy() for part in bucket.column(name).chunks]) for name in bucket.column_names[1:]}
         for pairs in _pairs_in_bucket(rows):
             yield pa.RecordBatch.from_pydict(pairs)
@@ -307,7 +288,7 @@ def _matches_at_words(lines: pa.Table) -> dict[str, np.ndarray]:
 
 def _matches_of_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows of ``_matches_at_words`` for lines that come sorted by word and pair of blocks."""
-    groups = _runs(batches, "word", "low", "high", rows=LINES_AT_ONCE)
+    groups = equal_rows(batches, "word", "low", "high", rows=LINES_AT_ONCE)
     while found := [_matches_at_words(lines) for lines in islice(groups, 100)]:
         yield pa.RecordBatch.from_pydict({name: np.concatenate([rows[name] for rows in found]) for name in found[0]})
 

@@ -8,21 +8,22 @@ the same order.  Texts that share one of several sketches are candidates.
 Exact copies count once from the start.  All texts that share a sketch meet under
 the one among them that shares most sketches with others, as the original of many
 edited copies does, and are aligned with it first.  Only those that end up in
-different classes are compared further, with ever more texts of their group until
-it is used up.  Before any text is moved, sizes and short bit summaries are
-compared, then the number of runs in common, so that a large group of texts that
-are alike, but not near-duplicates, takes few alignments.
+different classes are compared further.  Before two texts are aligned, the number
+of runs that they have in common is counted, for one text and all others at a time.
+A large group is dealt out in blocks, so that no task holds more than a part of it.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
-from orderloom.llm.words import LOWER_ASCII, NOT_ALPHANUMERIC, Words, mix, split_words, text_groups, window_hashes
+from orderloom.llm.batches import equal_rows
+from orderloom.llm.words import LOWER_ASCII, NOT_ALPHANUMERIC, Words, mix, split_words, text_groups
 from orderloom.session import cut_lineage
 
 RUN = 5
@@ -30,11 +31,12 @@ MIN_SIMILARITY = 0.8
 #: With 16 sketches of 3 runs, texts at the least similarity share none with a probability of 0.00001.
 SKETCHES = 16
 RUNS_PER_SKETCH = 3
-#: Length of a text's bit summary.
-SUMMARY_BITS = 512
-#: Standard deviations by which summaries may differ more than those of texts at the least similarity do on average.
-SUMMARY_MARGIN = 5
-_MARKS = pa.struct([("size", pa.int64()), ("bits", pa.list_(pa.int64())), ("sketches", pa.list_(pa.int64()))])
+#: A group with more bytes of text is compared in blocks of about this size.
+BLOCK_BYTES = 4_000_000
+#: Small groups are read together until they have so many texts.
+TEXTS_AT_ONCE = 256
+#: What a text does in a block: it is compared first, with all others if still apart from the first, or only by others.
+LEADS, COMPARES, WAITS = range(3)
 
 
 def _runs(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -60,16 +62,6 @@ def _runs(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return mix(hashes + label * np.uint64(0x9E3779B97F4A7C15)), np.searchsorted(owner, np.arange(len(counts) + 1))
 
 
-def _summaries(runs: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """One row of 64-bit numbers per text: runs fall into as many classes as there are bits, and a bit is the
-    last one of the smallest hash in its class.  Bits of two texts differ half as often as those hashes do."""
-    texts = len(first) - 1
-    least = np.full(texts * SUMMARY_BITS, np.uint64(2**64 - 2))
-    text_of = np.repeat(np.arange(texts), np.diff(first))
-    np.minimum.at(least, text_of * SUMMARY_BITS + (mix(runs) % np.uint64(SUMMARY_BITS)).astype(np.int64), runs)
-    return np.packbits((least & np.uint64(1)).astype(bool).reshape(texts, SUMMARY_BITS), axis=1).view(np.int64)
-
-
 def _sketches(runs: np.ndarray, first: np.ndarray) -> list[list[int]]:
     counts = np.diff(first)
     filled = np.flatnonzero(counts)
@@ -98,24 +90,13 @@ def _sketches(runs: np.ndarray, first: np.ndarray) -> list[list[int]]:
     return out
 
 
-def order_sketches(texts: pa.Array) -> pa.Array:
-    """Number of runs, bit summary and sketches of each text; a text without words has no sketches."""
-    out = []
-    for group in text_groups(texts):
-        runs, first = _runs(split_words([t.translate(LOWER_ASCII) for t in group], NOT_ALPHANUMERIC))
-        values = zip(np.diff(first).tolist(), _summaries(runs, first).tolist(), _sketches(runs, first), strict=True)
-        out += [{"size": size, "bits": bits, "sketches": sketches} for size, bits, sketches in values]
-    return pa.array(out, _MARKS)
+def _runs_of_texts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    return _runs(split_words([t.translate(LOWER_ASCII) for t in texts], NOT_ALPHANUMERIC))
 
 
-def run_sets(texts: pa.Array) -> pa.Array:
-    """The labelled runs of each text as 32-bit hashes."""
-    sizes, hashes = [np.zeros(1, np.int64)], [np.zeros(0, np.int32)]
-    for group in text_groups(texts):
-        runs, first = _runs(split_words([t.translate(LOWER_ASCII) for t in group], NOT_ALPHANUMERIC))
-        sizes.append(np.diff(first))
-        hashes.append((runs >> np.uint64(32)).astype(np.uint32).view(np.int32))
-    return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()), pa.array(np.concatenate(hashes)))
+def order_sketches(texts: pa.Array) -> pa.Array:
+    """The sketches of each text; a text without words has none."""
+    return pa.array([row for group in text_groups(texts) for row in _sketches(*_runs_of_texts(group))], pa.list_(pa.int64()))
 
 
 def _increasing(places: np.ndarray) -> int:
@@ -149,12 +130,50 @@ def align(left: pa.Array, right: pa.Array) -> pa.Array:
     out = []
     for row in range(0, len(left), 50):
         sides = [side.slice(row, 50).cast(pa.large_binary()).to_pylist() for side in (left, right)]
-        runs, first = _runs(split_words([(t or b"").translate(LOWER_ASCII) for side in sides for t in side], NOT_ALPHANUMERIC))
+        runs, first = _runs_of_texts([t or b"" for side in sides for t in side])
         n = len(sides[0])
         out += [_aligned(runs[first[k]:first[k + 1]], runs[first[n + k]:first[n + k + 1]]) for k in range(n)]
     return pa.array(out, pa.float64())
 
 
+def _connections(runs: np.ndarray, first: np.ndarray, roles: np.ndarray, classes: np.ndarray) -> list[tuple[int, int]]:
+    """Similar pairs that connect the texts of a block as all its similar pairs would; ``classes`` tells which are connected already."""
+    sizes, classes, found = np.diff(first), classes.copy(), []
+    codes = np.unique(runs, return_inverse=True)[1]
+    has = np.zeros(len(runs), bool)
+    for x in np.flatnonzero(roles != WAITS).tolist():
+        if x and roles[0] == LEADS and classes[x] == classes[0] or (classes == classes[x]).all():
+            continue
+        own = slice(first[x], first[x + 1])
+        has[codes[own]] = True
+        common = np.add.reduceat(has[codes], first[:-1], dtype=np.int64)
+        has[codes[own]] = False
+        enough = common >= MIN_SIMILARITY / (1 + MIN_SIMILARITY) * (sizes[x] + sizes) - 1e-6
+        others = np.flatnonzero(enough & (classes != classes[x]))
+        for y in others[np.argsort(-common[others], kind="stable")].tolist():
+            if classes[y] != classes[x] and _aligned(runs[own], runs[first[y]:first[y + 1]]) >= MIN_SIMILARITY:
+                found.append((x, y))
+                classes[classes == classes[y]] = classes[x]
+    return found
+
+
+def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of ids from rows (block, role, class, id, text) that come sorted by block and role."""
+    for rows in equal_rows(batches, "block", rows=TEXTS_AT_ONCE):
+        parts = [_runs_of_texts(texts) for texts in text_groups(rows.column("text"))]
+        runs = np.concatenate([part for part, _ in parts])
+        first = np.append(0, np.cumsum(np.concatenate([np.diff(starts) for _, starts in parts])))
+        block, roles, classes = (rows.column(name).to_numpy() for name in ("block", "role", "class"))
+        borders = np.flatnonzero(np.diff(block)) + 1
+        pairs = []
+        for start, end in zip([0, *borders.tolist()], [*borders.tolist(), len(block)], strict=True):
+            own = first[start:end + 1]
+            pairs += [(start + x, start + y) for x, y in _connections(runs[own[0]:own[-1]], own - own[0], roles[start:end], classes[start:end])]
+        if pairs:
+            ids = rows.column("id").combine_chunks()
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array(side)) for side in zip(*pairs, strict=True)], ["a", "b"])
+
+
 def components(links: DataFrame) -> DataFrame:
     """(id, class_id) for every id in ``links`` (a, b): the smallest id that it is connected to.
 
@@ -173,35 +192,32 @@ def components(links: DataFrame) -> DataFrame:
             return classes
 
 
-def _compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose texts are similar."""
-    similar = F.arrow_udf(align, "double")
-    sides = (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("_a")), "a")
-             .join(texts.select(F.col("id").alias("b"), F.col("text").alias("_b")), "b"))
-    return sides.where(similar("_a", "_b") >= MIN_SIMILARITY).select("a", "b")
+def _similar(blocks: DataFrame, rows: DataFrame) -> DataFrame:
+    """Links (a, b) between the texts of each block: (leader, part, other, role, class, id)."""
+    schema = T.StructType([T.StructField(side, rows.schema["id"].dataType) for side in ("a", "b")])
+    # always a merge join: tables of all sizes take the same way, and no list of ids is sent to every executor
+    texts = blocks.hint("merge").join(rows, "id").select(F.xxhash64("leader", "part", "other").alias("block"), "role", "class", "id", "text")
+    return cut_lineage(texts.repartition("block").sortWithinPartitions("block", "role").mapInArrow(_links, schema))
 
 
-def _may_align(x: str, y: str) -> Column:
-    """Whether sizes and summaries of two texts leave room for the least similarity.
+def _blocks(size: str) -> Column:
+    return F.ceil(F.sum(size) / BLOCK_BYTES).cast("int")
 
-    A similar pair is missed with a probability below 0.00001, as by the sketches.
-    """
-    size_x, size_y, bits_x, bits_y = (F.col(f"{side}.{c}") for c in ("size", "bits") for side in (x, y))
-    union = (size_x + size_y) / (1 + MIN_SIMILARITY)
-    differ = sum(F.bit_count(bits_x[k].bitwiseXOR(bits_y[k])) for k in range(SUMMARY_BITS // 64))
-    rate, classes = (1 - MIN_SIMILARITY) / 2, F.least(union, F.lit(float(SUMMARY_BITS)))
-    most = F.least((1 - MIN_SIMILARITY) * union + 1e-6, rate * classes + SUMMARY_MARGIN * F.sqrt(rate * (1 - rate) * classes))
-    return (F.least(size_x, size_y) >= MIN_SIMILARITY * F.greatest(size_x, size_y) - 1e-6) & (differ <= most)
-
-
-def _share_enough_runs(x: str, y: str) -> Column:
-    """Whether two texts have as many runs in common as the least similarity takes, in any order (one may be lost to equal hashes)."""
-    common = F.size(F.array_intersect(f"{x}.runs", f"{y}.runs"))
-    return common + 1 >= MIN_SIMILARITY / (1 + MIN_SIMILARITY) * (F.col(f"{x}.size") + F.col(f"{y}.size"))
 
-
-def _ordered(x: Column, y: Column) -> list[Column]:
-    return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
+def _between_blocks(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Blocks for ``_similar`` in which texts that are apart from their leader meet those of all other blocks."""
+    main = classes.select(F.col("id").alias("leader"), F.col("class_id").alias("main"))
+    known = (members.join(classes, "id", "left").join(main, "leader", "left").withColumn("class_id", F.coalesce("class_id", "id"))
+             .withColumn("apart", F.col("class_id") != F.coalesce("main", "leader")))
+    known = cut_lineage(known.select("leader", "id", "size", "blocks", "part", "apart", F.xxhash64("class_id").alias("class")))
+    apart = known.where("apart")
+    known = known.join(apart.groupBy("leader").agg(_blocks("size").alias("others")), "leader")
+    columns = ["leader", "part", "other", "role", "class", "id"]
+    comparing = (known.where("apart").withColumn("other", F.pmod(F.xxhash64("id", F.lit(1)), "others").cast("int"))
+                 .withColumn("own", F.col("part")).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+                 .where("part <> own").withColumn("role", F.lit(COMPARES)))
+    waiting = known.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("others") - 1))).withColumn("role", F.lit(WAITS))
+    return comparing.select(columns).union(waiting.select(columns))
 
 
 def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -214,49 +230,25 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     """
     value = F.coalesce(F.col(text), F.lit(""))
     rows = docs.select(F.col(key).alias("id"), value.alias("text"))
-    marks = F.arrow_udf(order_sketches, "struct<size:bigint,bits:array<bigint>,sketches:array<bigint>>")("text")
-    marked = cut_lineage(rows.select("id", F.md5(F.col("text").cast("binary")).alias("copy"), marks.alias("marks")))
-    texts = cut_lineage(marked.groupBy("copy").agg(F.min("id").alias("id"), F.min_by("marks", "id").alias("marks")).select("copy", "id", "marks.*"))
-    summaries = texts.select("id", "size", "bits")
-    members = texts.select("id", F.explode("sketches").alias("sketch"))
+    marked = cut_lineage(rows.select("id", F.md5(F.col("text").cast("binary")).alias("copy"), F.octet_length("text").alias("size"),
+                                     F.arrow_udf(order_sketches, "array<bigint>")("text").alias("sketches")))
+    texts = cut_lineage(marked.groupBy("copy").agg(F.min("id").alias("id"), F.first("size").alias("size"), F.first("sketches").alias("sketches")))
+    members = texts.select("id", "size", F.explode("sketches").alias("sketch"))
     members = members.join(members.groupBy("sketch").agg(F.count("*").alias("n")).where("n > 1"), "sketch")
     members = cut_lineage(members.join(members.groupBy("id").agg(F.sum("n").alias("ties")), "id"))
     leaders = members.groupBy("sketch").agg(F.max(F.struct("ties", "id"))["id"].alias("leader"))
-    members = cut_lineage(members.join(leaders, "sketch").where("id <> leader").select("leader", "id").distinct())
-
-    pairs = (members.join(summaries, "id").alias("x").join(summaries.alias("y"), F.col("x.leader") == F.col("y.id"))
-             .where(_may_align("x", "y")).select(*_ordered(F.col("x.id"), F.col("y.id"))).distinct())
-    links = cut_lineage(_compare(pairs, rows))
+    members = members.join(leaders, "sketch").select("leader", "id", "size").distinct()
+    members = cut_lineage(members.join(members.groupBy("leader").agg(_blocks("size").alias("blocks")), "leader")
+                          .withColumn("part", F.pmod(F.xxhash64("id"), "blocks").cast("int")))
+
+    # the leader goes to every block of its group
+    part = F.when(F.col("id") == F.col("leader"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("part"))
+    role = F.when(F.col("id") == F.col("leader"), LEADS).otherwise(COMPARES)
+    links = _similar(members.select("leader", F.explode(part).alias("part"), F.lit(0).alias("other"), role.alias("role"),
+                                    F.xxhash64("id").alias("class"), "id"), rows)
     classes = components(links)
-
-    # the others of a group take their turns in an order that their keys' hashes give, from 0 to n
-    sizes = members.groupBy("leader").agg(F.count("*").alias("n")).where("n > 1")
-    turn = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / (1 << 30) * F.col("n")
-    members = members.join(sizes, "leader").select("leader", "id", turn.alias("turn"))
-
-    def with_classes(members: DataFrame) -> DataFrame:
-        main = classes.select(F.col("id").alias("leader"), F.col("class_id").alias("main"))
-        return (members.join(classes, "id", "left").join(main, "leader", "left")
-                .withColumn("class_id", F.coalesce("class_id", "id")).withColumn("apart", F.col("class_id") != F.coalesce("main", "leader")).drop("main"))
-
-    known = with_classes(members)
-    members = cut_lineage(known.join(known.where("apart").select("leader").distinct(), "leader", "left_semi").select("leader", "id", "turn"))
-    sets = rows.join(members.select("id").distinct(), "id", "left_semi").select("id", F.arrow_udf(run_sets, "array<int>")("text").alias("runs"))
-    sets = cut_lineage(sets.join(summaries, "id"))
-    last, start, end = members.agg(F.max("turn")).first()[0] or 0, 0, 16
-    while start <= last:
-        known = cut_lineage(with_classes(members))
-        apart = known.where("apart")
-        if apart.isEmpty():
-            break
-        others = known.where((F.col("turn") >= start) & (F.col("turn") < end))
-        pairs = (apart.join(sets, "id").alias("x").join(others.join(sets, "id").alias("y"), "leader")
-                 .where((F.col("x.class_id") != F.col("y.class_id")) & _may_align("x", "y") & _share_enough_runs("x", "y"))
-                 .select(*_ordered(F.col("x.id"), F.col("y.id"))).distinct())
-        found = cut_lineage(_compare(pairs, rows))
-        if not found.isEmpty():
-            links = links.union(found)
-            classes = components(links)
-        start, end = end, end * 16
+    large = members.where("blocks > 1")
+    if not large.isEmpty():
+        classes = components(links.union(_similar(_between_blocks(large, classes), rows)))
     groups = texts.join(classes, "id", "left").select("copy", F.coalesce("class_id", "id").alias("class_id"))
     return marked.select("id", "copy").join(groups, "copy").select(F.col("id").alias(key), "class_id")

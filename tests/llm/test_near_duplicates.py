@@ -58,3 +58,18 @@ def test_alignment_depends_on_order():
 
 def test_no_documents(spark):
     assert near_duplicates.near_duplicate_classes(documents(spark, [])).count() == 0
+
+
+def test_a_large_group_is_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", 20_000)
+    random = np.random.default_rng(6)
+    base = [f"word{i}" for i in range(300)]
+    check(spark, [" ".join(np.where(random.random(300) < share, f"edit{k}", base)) for k, share in enumerate(np.linspace(0.0, 0.09, 90))])
+
+
+def test_every_pair_of_blocks_is_compared(monkeypatch, spark):
+    """The second text is like the third only, and each text has a block of its own."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", 200)
+    base = [f"word{i}" for i in range(200)]
+    edited = [[w if i not in at else "edit" for i, w in enumerate(base)] for at in ({10, 60}, {10, 60, 110, 130, 150}, {10, 60, 110, 130, 150, 170, 190})]
+    check(spark, [" ".join(text) for text in [base, *edited]])
